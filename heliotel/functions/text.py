@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # A whole number with an optional sign.
 INTEGER_PATTERN = r"^[+-]?\d+$"
+# Unanchored forms, for checking many cells joined by tabs with one pattern.
+NUMBER_CORE = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+INTEGER_CORE = r"[+-]?\d+"
+# Stands for a missing cell when cells are joined; it never matches a value pattern.
+MISSING_CELL = "\u0001"
 # Separators of tracker log fields: runs of commas, semicolons and colons.
 DISH_SEPARATORS = "[,;:]+"
 
@@ -90,6 +95,26 @@ def field_at(fields: Column, position: Column | int) -> Column:
 
 
 def sorted_reasons(*checks: tuple[Column, str]) -> Column:
-    """Sorted array of the labels whose condition is true (nulls count as false)."""
-    flagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for cond, label in checks])
-    return F.array_sort(F.filter(flagged, lambda x: x.isNotNull()))
+    """Sorted array of the labels whose condition is true (nulls count as false).
+
+    Built from ``concat_ws``, ``split`` and ``sort_array`` rather than a lambda,
+    so the checks stay inside whole-stage code generation.
+    """
+    joined = F.concat_ws("|", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for cond, label in checks])
+    return F.sort_array(F.when(joined == F.lit(""), F.array().cast("array<string>"))
+                        .otherwise(F.split(joined, r"\|")))
+
+
+def all_cells_match(cells: list[Column], core: str) -> Column:
+    """True when every cell matches ``core`` entirely (a missing cell never does).
+
+    One regular expression over the tab-joined cells replaces one check per
+    column, keeping the generated code of wide rows small.
+    """
+    joined = F.array_join(F.array(*cells), "\t", MISSING_CELL)
+    return F.coalesce(joined.rlike(f"^(?:{core})(?:\t(?:{core}))*$"), F.lit(False))
+
+
+def none_missing(arr: Column) -> Column:
+    """True when an array holds no null element."""
+    return ~F.array_join(arr.cast("array<string>"), "\t", MISSING_CELL).contains(MISSING_CELL)

@@ -116,7 +116,7 @@ def format_log_stamp(ts: Column) -> Column:
 
 def epoch_to_utc_wall(seconds: Column) -> Column:
     """Epoch seconds as the UTC wall clock (``TIMESTAMP_NTZ``)."""
-    return F.timestampadd("SECOND", seconds, F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def epoch_to_local(seconds: Column, zone: Column) -> Column:
@@ -133,7 +133,7 @@ def local_to_utc_wall(wall: Column, zone: Column) -> Column:
 
 
 def utc_wall_to_epoch_micros(wall: Column) -> Column:
-    return F.timestampdiff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), wall)
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), wall)
 
 
 def utc_wall_to_instant(wall: Column) -> Column:
@@ -142,12 +142,12 @@ def utc_wall_to_instant(wall: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    return F.timestampdiff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
 
 
 def instant_to_utc_wall(ts: Column) -> Column:
     """An instant (``TIMESTAMP``) as its UTC wall clock, independent of the session zone."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def ntz_literal(value) -> Column:

@@ -120,7 +120,7 @@ def null_sentinels(spark: SparkSession, folder: str) -> DataFrame:
                        F.when(F.col("field") != MISSING_MARKER, F.col("field")).alias("field"))
 
 
-def split_dish_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+def dish_field_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of each tracker log line split on runs of ',', ';' and ':'."""
     return dish.split_pieces(_t(spark, folder, "dish_log_lines"))
 
@@ -191,7 +191,7 @@ def parse_mixed_times(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("path", "line_no", "text", parse_mixed(F.col("text")).alias("Time"))
 
 
-def combine_date_time_job(spark: SparkSession, folder: str) -> DataFrame:
+def pyranometer_times(spark: SparkSession, folder: str) -> DataFrame:
     """Pyranometer Date and Time text joined and parsed month first."""
     f = irradiance.irradiance_fields(_t(spark, folder, "irradiance_lines"))
     return f.select("path", "line_no", combine_date_time(F.col("date_text"), F.col("time_text")).alias("Time"))

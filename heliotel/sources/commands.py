@@ -25,10 +25,10 @@ def decode_commands(commands: DataFrame) -> DataFrame:
     letter; angle fixes one numeric field; heartbeats the letter q; anything else
     is debug text and never valid.  Invalid rows keep what parsed.
     """
-    fields = F.transform(F.split(strip_ws(F.col("command")), ",", -1), strip_ws)
+    fields = F.split(strip_ws(F.col("command")), ",", -1)
     n = F.size(fields)
-    first = F.get(fields, F.lit(0))
-    f1, f2 = F.get(fields, F.lit(1)), F.get(fields, F.lit(2))
+    first = strip_ws(F.get(fields, F.lit(0)))
+    f1, f2 = strip_ws(F.get(fields, F.lit(1))), strip_ws(F.get(fields, F.lit(2)))
     kind = F.lit("debug")
     for key, name in reversed(list(KINDS.items())):
         kind = F.when(first == key, F.lit(name)).otherwise(kind)

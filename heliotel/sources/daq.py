@@ -53,30 +53,31 @@ def daq_fields_long(lines: DataFrame) -> DataFrame:
 def daq_scans(lines: DataFrame) -> DataFrame:
     """Routed data lines with ``Time`` (whole second), ``time_text`` and eight channels.
 
-    ``channels`` is an array of (channel, text, value) for positions 2 to 9 with
+    ``channels`` is an array of (channel, value) for positions 2 to 9 with
     normalized header names; empty cells are null and other non-numeric cells
     ('OPEN', '+OVER') make the line invalid.
     """
     routed = lines.withColumn("daq_table", daq_table_of(F.col("path"))).filter(
         F.col("daq_table").isNotNull())
-    headers = header_of(routed, HEADER_LINE, split_commas).withColumn(
-        "names", F.transform(F.slice("raw_header", FIRST_KEPT + 2, LAST_KEPT - FIRST_KEPT),
-                             normalize_header)).drop("raw_header")
+    headers = header_of(routed, HEADER_LINE, split_commas).select(
+        "path", F.transform("raw_header", normalize_header).alias("names"))
     data = (data_lines(routed, HEADER_LINE).withColumn("fields", split_commas(F.col("text")))
             .withColumn("daq_table", daq_table_of(F.col("path"))))
     rec = data.join(headers, "path")
     time_text = F.get(F.col("fields"), F.lit(FIRST_KEPT))
     parsed = parse_mixed(time_text)
-    texts = F.slice("fields", FIRST_KEPT + 2, LAST_KEPT - FIRST_KEPT)
-    channels = F.zip_with("names", texts, lambda n, t: F.struct(
-        n.alias("channel"), t.alias("text"),
-        F.when(is_number(t), t.try_cast("double")).alias("value")))
-    bad = F.filter(channels, lambda c: c["text"].isNotNull() & (c["text"] != "") & ~is_number(c["text"]))
-    reasons = F.array_sort(F.concat(
-        F.when(parsed.isNull(), F.array(F.lit("Time:type"))).otherwise(F.array().cast("array<string>")),
-        F.transform(bad, lambda c: F.concat(c["channel"], F.lit(":type")))))
+    structs, checks = [], [(parsed.isNull(), "Time:type")]
+    for pos in range(FIRST_KEPT + 1, LAST_KEPT + 1):
+        name = F.get(F.col("names"), F.lit(pos))
+        t = F.get(F.col("fields"), F.lit(pos))
+        bad = t.isNotNull() & (t != "") & ~is_number(t)
+        structs.append(F.struct(name.alias("channel"),
+                                F.when(is_number(t), t.try_cast("double")).alias("value")))
+        checks.append((bad, F.concat(F.coalesce(name, F.lit(f"field{pos}")), F.lit(":type"))))
+    joined = F.concat_ws("|", *[F.when(F.coalesce(c, F.lit(False)), label) for c, label in checks])
+    reasons = F.sort_array(F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, r"\|")))
     return rec.select(*LINE_KEYS, "daq_table", time_text.alias("time_text"),
-                      time_key(parsed).alias("Time"), channels.alias("channels"),
+                      time_key(parsed).alias("Time"), F.array(*structs).alias("channels"),
                       reasons.alias("reasons"), (F.size(reasons) == 0).alias("valid"))
 
 

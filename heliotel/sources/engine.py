@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotel.functions.text import (base_name, is_int32, is_number, normalize_header,
-                                     sorted_reasons)
+from heliotel.functions.text import (INTEGER_CORE, NUMBER_CORE, all_cells_match, base_name,
+                                     is_int32, is_number, none_missing, normalize_header)
 from heliotel.functions.times import parse_day_first, time_key
 from heliotel.sources.landed import (LINE_KEYS, cell, data_lines, first_in_file_order,
                                      header_of, positions)
@@ -65,46 +65,69 @@ def engine_fields_long(lines: DataFrame) -> DataFrame:
                     F.get(F.col("fields"), F.col("pos")).alias("field")))
 
 
+def _problems(x):
+    """Violated rules of one (name, kind, cell) entry, for lines that fail validation."""
+    c, k, n = x["cell"], x["kind"], x["name"]
+    present = c.isNotNull() & (c != "")
+    missing = ~present & (n != "Comments")
+    bad_type = present & (((k == "double") & ~is_number(c)) | ((k == "int") & ~is_int32(c))
+                          | ((k == "time") & parse_day_first(c).isNull()))
+    too_long = present & (k == "string") & (n != "Comments") & (F.length(c) > SOFTWARE_ID_LENGTH)
+    return F.array(F.when(missing, F.concat(n, F.lit(":missing"))),
+                   F.when(bad_type, F.concat(n, F.lit(":type"))),
+                   F.when(too_long, F.concat(n, F.lit(":length"))))
+
+
 def engine_readings(lines: DataFrame) -> DataFrame:
     """Typed readings with validity and reasons, one row per data line.
 
-    Fields bind to the stored columns by normalized header name.  Rules: Time
-    parses day-first; every column but Comments is present and non-empty; double
-    columns are decimal numbers; integer columns are whole 32-bit numbers;
-    software ids are at most 50 characters.
+    Fields bind to the stored columns by normalized header name (positions are
+    found once per file).  Rules: Time parses day-first; every column but
+    Comments is present and non-empty; double columns are decimal numbers;
+    integer columns are whole 32-bit numbers; software ids are at most 50
+    characters.  Validity is one pattern per column group; the per-column
+    reasons are worked out only for lines that fail.
     """
-    headers = header_of(lines, HEADER_LINE, split_tabs)
     names = ["Time"] + [n for n, _ in ENGINE_COLUMNS]
+    kinds = ["time"] + [k for _, k in ENGINE_COLUMNS]
+    headers = header_of(lines, HEADER_LINE, split_tabs)
     headers = (headers.withColumn("header", F.transform("raw_header", normalize_header))
-               .select("path", *positions(F.col("header"), names)))
+               .select("path", positions(F.col("header"), names)))
     data = data_lines(lines, HEADER_LINE).withColumn("fields", split_tabs(F.col("text")))
     rec = data.join(headers, "path")
 
-    time_text = cell("Time")
+    idx = {n: i for i, n in enumerate(names)}
+    dbl = [n for n, k in ENGINE_COLUMNS if k == "double"]
+    ints = [n for n, k in ENGINE_COLUMNS if k == "int"]
+    ids = [n for n, k in ENGINE_COLUMNS if k == "string" and n != "Comments"]
+    dbl_arr = F.array(*[cell(idx[n]) for n in dbl]).try_cast("array<double>")
+    int_arr = F.array(*[cell(idx[n]) for n in ints]).try_cast("array<int>")
+    time_text = cell(0)
     parsed = parse_day_first(time_text)
-    checks = [(time_text.isNull() | (time_text == ""), "Time:missing"),
-              (time_text.isNotNull() & (time_text != "") & parsed.isNull(), "Time:type")]
+    ids_ok = F.lit(True)
+    for n in ids:
+        c = cell(idx[n])
+        ids_ok = ids_ok & F.coalesce((c != "") & (F.length(c) <= SOFTWARE_ID_LENGTH), F.lit(False))
+    valid = (parsed.isNotNull() & all_cells_match([cell(idx[n]) for n in dbl], NUMBER_CORE)
+             & all_cells_match([cell(idx[n]) for n in ints], INTEGER_CORE) & none_missing(int_arr) & ids_ok)
+    rec = rec.select(*LINE_KEYS, "fields", "_pos", time_text.alias("time_text"),
+                     time_key(parsed).alias("Time"), dbl_arr.alias("_d"), int_arr.alias("_i"),
+                     valid.alias("valid"))
+    spec = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("name"),
+                        F.array(*[F.lit(k) for k in kinds]).alias("kind"),
+                        F.array(*[cell(i) for i in range(len(names))]).alias("cell"))
+    detail = F.array_sort(F.filter(F.flatten(F.transform(spec, _problems)), lambda r: r.isNotNull()))
+    reasons = F.when(F.col("valid"), F.array().cast("array<string>")).otherwise(detail)
     values = []
     for name, kind in ENGINE_COLUMNS:
-        c = cell(name)
-        if name == "Comments":
-            values.append(F.when(c != "", c).alias(name))
-            continue
-        present = c.isNotNull() & (c != "")
-        checks.append((~present, f"{name}:missing"))
         if kind == "double":
-            checks.append((present & ~is_number(c), f"{name}:type"))
-            values.append(F.when(is_number(c), c.try_cast("double")).alias(name))
+            values.append(F.get(F.col("_d"), F.lit(dbl.index(name))).alias(name))
         elif kind == "int":
-            checks.append((present & ~is_int32(c), f"{name}:type"))
-            values.append(F.when(is_int32(c), c.try_cast("int")).alias(name))
+            values.append(F.get(F.col("_i"), F.lit(ints.index(name))).alias(name))
         else:
-            checks.append((present & (F.length(c) > SOFTWARE_ID_LENGTH), f"{name}:length"))
-            values.append(F.when(present, c).alias(name))
-    reasons = sorted_reasons(*checks)
-    return rec.select(*LINE_KEYS, time_text.alias("time_text"),
-                      time_key(parsed).alias("Time"), *values,
-                      reasons.alias("reasons"), (F.size(reasons) == 0).alias("valid"))
+            c = cell(idx[name])
+            values.append(F.when(c != "", c).alias(name))
+    return rec.select(*LINE_KEYS, "time_text", "Time", *values, reasons.alias("reasons"), "valid")
 
 
 def engine_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

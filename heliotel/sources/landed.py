@@ -37,14 +37,18 @@ def data_lines(lines: DataFrame, after_line: int, decode: bool = True) -> DataFr
             .select(*LINE_KEYS, "text"))
 
 
-def positions(header: Column, names: list[str]) -> list[Column]:
-    """0-based position of each name in a header array (-1 when absent), aliased ``_pos_<name>``."""
-    return [(F.array_position(header, F.lit(n)).cast("int") - 1).alias(f"_pos_{n}") for n in names]
+def positions(header: Column, names: list[str]) -> Column:
+    """Array ``_pos`` of the 0-based position of each name in a header array (-1 when absent).
+
+    Computed once per file; data lines then bind fields by index, one array
+    column instead of one column per name.
+    """
+    return F.array(*[(F.array_position(header, F.lit(n)).cast("int") - 1) for n in names]).alias("_pos")
 
 
-def cell(name: str) -> Column:
-    """Field bound to a header name through its ``_pos_<name>`` column."""
-    return F.get(F.col("fields"), F.col(f"_pos_{name}"))
+def cell(index: int) -> Column:
+    """Field bound to the ``index``-th name given to :func:`positions`."""
+    return F.get(F.col("fields"), F.get(F.col("_pos"), F.lit(index)))
 
 
 def first_in_file_order(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:

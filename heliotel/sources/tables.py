@@ -7,8 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 LANDED_TABLES = ("engine_lines", "weather_lines", "irradiance_lines", "daq_lines", "dish_log_lines")
 TABLES = LANDED_TABLES + ("sites", "devices", "board_messages", "tracker_commands",
                           "encoder_counts", "irradiance_store", "meter_responses")
+# Dimension tables: small, never worth spreading.
+SMALL_TABLES = ("sites", "devices")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrives in fewer partitions than the session has cores.
+
+    A large input is already split into many partitions and is returned as is
+    (no shuffle); a file written as one row group would otherwise leave all the
+    parsing that follows to a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A table stored as ``<folder>/<name>.parquet``, spread over the session's cores."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return df if name in SMALL_TABLES else spread(df)

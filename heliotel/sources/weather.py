@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliotel.functions.text import csv_fields, decode_line, is_blank, is_number, sorted_reasons
+from heliotel.functions.text import NUMBER_CORE, csv_fields, decode_line, is_blank, is_number
 from heliotel.functions.times import parse_mixed, time_key
-from heliotel.sources.landed import LINE_KEYS, first_in_file_order
+from heliotel.sources.landed import LINE_KEYS, cell, first_in_file_order, positions
 
 # Stored weather columns after Time, in table order.
 WEATHER_COLUMNS = [
@@ -85,27 +85,38 @@ def weather_fields_long(lines: DataFrame) -> DataFrame:
 
 
 def weather_readings(lines: DataFrame) -> DataFrame:
-    """Typed readings with reasons: '---' and empty cells are null, other text must be numeric."""
-    rec = weather_records(lines)
+    """Typed readings with reasons: '---' and empty cells are null, other text must be numeric.
+
+    Validity is one pattern over all value cells; per-column reasons are worked
+    out only for lines that fail.
+    """
     names = ["Time"] + WEATHER_COLUMNS
-    rec = rec.select(*LINE_KEYS, "fields",
-                     *[(F.array_position("header", F.lit(n)).cast("int") - 1).alias(f"_pos_{n}")
-                       for n in names])
-
-    def cell(n):
-        return F.get(F.col("fields"), F.col(f"_pos_{n}"))
-
-    parsed = parse_mixed(cell("Time"))
-    checks = [(parsed.isNull(), "Time:type")]
-    values = []
-    for n in WEATHER_COLUMNS:
-        c = cell(n)
-        blank = c.isNull() | (c == "") | (c == MISSING_MARKER)
-        checks.append((~blank & ~is_number(c), f"{n}:type"))
-        values.append(F.when(~blank & is_number(c), c.try_cast("double")).alias(n))
-    reasons = sorted_reasons(*checks)
-    return rec.select(*LINE_KEYS, time_key(parsed).alias("Time"), *values,
-                      reasons.alias("reasons"), (F.size(reasons) == 0).alias("valid"))
+    heads = weather_headers(lines).select("path", positions(F.col("header"), names))
+    text = decode_line(F.col("line"))
+    units_row = (F.col("line_no") == 2) & (F.get(csv_fields(text), 0) == F.lit(""))
+    data = (lines.filter((F.col("line_no") > 1) & ~units_row)
+            .withColumn("text", text).filter(~is_blank(F.col("text")))
+            .select(*LINE_KEYS, csv_fields(F.col("text")).alias("fields")))
+    rec = data.join(heads, "path")
+
+    cells = [cell(i) for i in range(1, len(names))]
+    joined = F.array_join(F.array(*cells), "\t", "")
+    allowed = f"(?:{NUMBER_CORE}|{MISSING_MARKER}|)"
+    values_ok = F.coalesce(joined.rlike(f"^{allowed}(?:\t{allowed})*$"), F.lit(False))
+    parsed = parse_mixed(cell(0))
+    rec = rec.select(*LINE_KEYS, "fields", "_pos", time_key(parsed).alias("Time"),
+                     F.array(*cells).try_cast("array<double>").alias("_v"),
+                     (parsed.isNotNull() & values_ok).alias("valid"))
+    spec = F.arrays_zip(F.array(*[F.lit(n) for n in WEATHER_COLUMNS]).alias("name"),
+                        F.array(*cells).alias("cell"))
+    bad = F.filter(spec, lambda x: x["cell"].isNotNull() & (x["cell"] != "")
+                   & (x["cell"] != MISSING_MARKER) & ~is_number(x["cell"]))
+    detail = F.array_sort(F.concat(
+        F.when(F.col("Time").isNull(), F.array(F.lit("Time:type"))).otherwise(F.array().cast("array<string>")),
+        F.transform(bad, lambda x: F.concat(x["name"], F.lit(":type")))))
+    reasons = F.when(F.col("valid"), F.array().cast("array<string>")).otherwise(detail)
+    values = [F.get(F.col("_v"), F.lit(i)).alias(n) for i, n in enumerate(WEATHER_COLUMNS)]
+    return rec.select(*LINE_KEYS, "Time", *values, reasons.alias("reasons"), "valid")
 
 
 def weather_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
