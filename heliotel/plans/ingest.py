@@ -484,3 +484,51 @@ def weather_export_range(spark: SparkSession, folder: str, run_date: dt.date | N
     return (rows.select("device_id", "Time").join(zones.select("device_id", "time_zone"), "device_id", "left")
             .filter((utc >= ntz_literal(start)) & (utc < ntz_literal(end)))
             .select("device_id", "Time"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
+
+ROUTE_DAQ_FILES_SQL = """
+SELECT DISTINCT device_id, path, modified_at,
+  CASE WHEN starts_with(regexp_extract(path, '[^/]*$'), 'DAQ1') THEN 'daq1'
+       WHEN starts_with(regexp_extract(path, '[^/]*$'), 'DAQ 2') THEN 'daq2'
+       WHEN starts_with(regexp_extract(path, '[^/]*$'), 'DAQ 3') THEN 'daq3' END AS daq_table
+FROM daq_lines
+"""
+
+NEWEST_WEATHER_EXPORT_SQL = """
+SELECT device_id, path, modified_at
+FROM (SELECT DISTINCT device_id, path, modified_at FROM weather_lines
+      WHERE contains(regexp_extract(path, '[^/]*$'), '_'))
+QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY modified_at DESC, path DESC) = 1
+"""
+
+LATEST_READING_PER_DEVICE_SQL = """
+SELECT device_id, Time, Data FROM irradiance_store
+QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY Time DESC, Data DESC NULLS LAST) = 1
+"""
+
+DROP_INCOMPLETE_COLUMNS_SQL = """
+WITH sizes AS (
+  SELECT path, min(len(regexp_split_to_array(line, '[,;:]+'))) AS lo,
+         max(len(regexp_split_to_array(line, '[,;:]+'))) AS hi
+  FROM dish_log_lines GROUP BY path)
+SELECT path, CAST(p AS INTEGER) AS position, p <= lo AS complete
+FROM sizes, range(1, hi + 1) AS t(p)
+"""
+
+KEEP_NUMERIC_DISH_ROWS_SQL = r"""
+WITH split AS (SELECT path, line_no, regexp_split_to_array(line, '[,;:]+') AS f FROM dish_log_lines)
+SELECT path, line_no FROM split
+WHERE len(f) >= 6
+  AND regexp_full_match(trim(f[2], E' \t\r\n'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+  AND regexp_full_match(trim(f[3], E' \t\r\n'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+  AND regexp_full_match(trim(f[4], E' \t\r\n'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+  AND regexp_full_match(trim(f[5], E' \t\r\n'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+  AND regexp_full_match(trim(f[6], E' \t\r\n'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+"""
+
+SPLIT_DISH_FIELDS_SQL = """
+SELECT path, line_no, CAST(generate_subscripts(f, 1) AS INTEGER) AS position, unnest(f) AS piece
+FROM (SELECT path, line_no, regexp_split_to_array(line, '[,;:]+') AS f FROM dish_log_lines)
+"""

@@ -332,3 +332,32 @@ def positions(counts: DataFrame) -> DataFrame:
 def encoder_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Axis angles of every tracker at every encoder row."""
     return positions(_t(spark, folder, "encoder_counts"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by tests
+
+VALID_CALIBRATIONS_SQL = r"""
+WITH c AS (SELECT device_id, Time, line_no, string_split(trim(command, E' \t\r\n'), ',') AS f
+           FROM tracker_commands)
+SELECT device_id, Time, line_no,
+       CASE trim(f[1], E' \t\r\n') WHEN '2' THEN 'azimuth' ELSE 'elevation' END AS axis,
+       TRY_CAST(trim(f[2], E' \t\r\n') AS DOUBLE) AS angle
+FROM c
+WHERE trim(f[1], E' \t\r\n') IN ('2', '3') AND len(f) = 2
+  AND regexp_full_match(trim(f[2], E' \t\r\n'), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+  AND TRY_CAST(trim(f[2], E' \t\r\n') AS DOUBLE) BETWEEN 0 AND 360
+"""
+
+HEARTBEAT_OUTAGES_SQL = r"""
+WITH hb AS (SELECT DISTINCT device_id, Time FROM tracker_commands WHERE trim(command, E' \t\r\n') = '4,q'),
+     timeouts AS (SELECT device_id, CASE WHEN link = 'serial' THEN 45 ELSE 25 END AS timeout_s FROM devices),
+     as_of AS (SELECT device_id, max(Time) AS as_of FROM tracker_commands GROUP BY device_id),
+     seq AS (SELECT device_id, Time, lead(Time) OVER (PARTITION BY device_id ORDER BY Time) AS nxt FROM hb),
+     gaps AS (
+       SELECT s.device_id, s.Time, s.nxt, coalesce(t.timeout_s, 25) AS timeout_s,
+              date_diff('microsecond', s.Time, coalesce(s.nxt, a.as_of)) / 1e6 AS silence_s
+       FROM seq s LEFT JOIN timeouts t USING (device_id) LEFT JOIN as_of a USING (device_id))
+SELECT device_id, Time AS last_heartbeat, Time + to_seconds(timeout_s) AS outage_start,
+       nxt AS next_heartbeat, silence_s
+FROM gaps WHERE silence_s > timeout_s
+"""
