@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliotel.functions.text import base_name, is_number, normalize_header
+from heliotel.functions.text import NUMBER_CORE, base_name, is_number, normalize_header
 from heliotel.functions.times import parse_mixed, time_key
 from heliotel.sources.landed import LINE_KEYS, data_lines, first_in_file_order, header_of
 
@@ -76,9 +76,12 @@ def daq_scans(lines: DataFrame) -> DataFrame:
         checks.append((bad, F.concat(F.coalesce(name, F.lit(f"field{pos}")), F.lit(":type"))))
     joined = F.concat_ws("|", *[F.when(F.coalesce(c, F.lit(False)), label) for c, label in checks])
     reasons = F.sort_array(F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, r"\|")))
+    cells = F.array_join(F.slice("fields", FIRST_KEPT + 2, LAST_KEPT - FIRST_KEPT), "\t", "")
+    allowed = f"(?:{NUMBER_CORE}|)"
+    valid = parsed.isNotNull() & F.coalesce(cells.rlike(f"^{allowed}(?:\t{allowed})*$"), F.lit(False))
     return rec.select(*LINE_KEYS, "daq_table", time_text.alias("time_text"),
                       time_key(parsed).alias("Time"), F.array(*structs).alias("channels"),
-                      reasons.alias("reasons"), (F.size(reasons) == 0).alias("valid"))
+                      reasons.alias("reasons"), valid.alias("valid"))
 
 
 def daq_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -32,12 +32,12 @@ def irradiance_readings(lines: DataFrame) -> DataFrame:
     parsed = combine_date_time(F.col("date_text"), F.col("time_text"))
     data = F.col("data_text")
     empty = data.isNull() | (data == "")
-    reasons = sorted_reasons((parsed.isNull(), "Time:type"),
-                             (~empty & ~is_number(data), "Data:type"))
+    bad_data = ~empty & ~is_number(data)
+    reasons = sorted_reasons((parsed.isNull(), "Time:type"), (bad_data, "Data:type"))
     return f.select("device_id", "path", "modified_at", "line_no",
                     time_key(parsed).alias("Time"),
                     F.when(~empty & is_number(data), data.try_cast("double")).alias("Data"),
-                    reasons.alias("reasons"), (F.size(reasons) == 0).alias("valid"))
+                    reasons.alias("reasons"), (parsed.isNotNull() & ~bad_data).alias("valid"))
 
 
 def irradiance_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

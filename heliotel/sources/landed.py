@@ -61,3 +61,29 @@ def first_in_file_order(df: DataFrame, keys: list[str], order: list[str] | None
 
     w = Window.partitionBy(*keys).orderBy(*(order or FILE_ORDER))
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def read_landed_files(spark, pattern: str, device_pattern: str = r"/([^/]+)/[^/]+$",
+                      binary: bool = False):
+    """Landed export files on disk as a line table: device_id, path, modified_at, line_no, line.
+
+    Each file is read whole (``binaryFile``), split on LF and numbered from 1;
+    a trailing CR stays on its line and the empty piece after a final LF is
+    dropped.  Bytes are kept as they are, so a Latin-1 header decodes exactly
+    as it would from the landed line tables.  ``device_pattern`` extracts the
+    device folder from the path.  Each file must fit in one task, which suits
+    daily instrument exports.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").load(pattern)
+    text = F.col("content").cast("string")
+    lines = files.select(
+        F.col("path"), F.col("modificationTime").alias("modified_at"),
+        F.regexp_extract(F.col("path"), device_pattern, 1).alias("device_id"),
+        F.size(F.split(text, "\n", -1)).alias("_n"),
+        F.posexplode(F.split(text, "\n", -1)).alias("_i", "_line"))
+    lines = lines.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("_line") == "")))
+    line = F.col("_line").cast("binary") if binary else F.col("_line")
+    return lines.select("device_id", F.regexp_replace("path", "^file:", "").alias("path"), "modified_at",
+                        (F.col("_i") + 1).cast("int").alias("line_no"), line.alias("line"))

@@ -37,6 +37,7 @@ def _lines(spark, rows):
 
 
 def test_dish_rules(spark):
+    # Log lines made up for the test, several deliberately broken.
     lines = _lines(spark, [
         ("/d/a.txt", 1, "2024-01-01-10-00-00 :  40.10,180.20,0.00,40.15,180.25"),
         ("/d/a.txt", 2, "2024-01-01-10-00-02 :  40.10,180.20"),                          # short
@@ -109,6 +110,7 @@ def _messages(spark, rows):
 
 
 def test_telemetry_records_numbering_and_copies(spark):
+    # Board messages made up for the test, with junk and malformed records.
     m = _messages(spark, [
         ("t", T(2024, 1, 1, 10), 1, "gyro: 1,2,3,4,5\rjunk\rgyro: 6, 7, 8, 9, 10"),
         ("t", T(2024, 1, 1, 10), 1, "gyro: 1,2,3,4,5\rjunk\rgyro: 6, 7, 8, 9, 10"),   # exact copy
