@@ -40,7 +40,7 @@ def batch_range(batch: DataFrame, time: str = "Time") -> tuple[dt.date | None, d
 
 
 def new_rows(batch: DataFrame, stored: DataFrame | None, keys=("device_id", "Time"),
-             prune: bool = True) -> DataFrame:
+             prune: bool = True, date_range: tuple | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is absent from ``stored`` (compared at whole seconds).
 
     Stored rows always win and are never compared by value; old unseen keys are
@@ -49,7 +49,7 @@ def new_rows(batch: DataFrame, stored: DataFrame | None, keys=("device_id", "Tim
     """
     if stored is None:
         return batch
-    lo, hi = batch_range(batch) if prune else (None, None)
+    lo, hi = (date_range or batch_range(batch)) if prune else (None, None)
     if prune and lo is None:
         return batch
     others = [k for k in keys if k != "Time"]

@@ -288,6 +288,24 @@ def _materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _load(spark: SparkSession, readings: DataFrame, stored: DataFrame | None, feed: str,
+          columns: list[str], label, store: str, keys=("device_id", "Time")) -> DataFrame:
+    """Parses once, appends the rejected lines, and returns the new rows, frozen.
+
+    The parsed lines are written once to the shared work folder, so rows,
+    rejects and the date range used to prune the stored side all read that copy
+    instead of parsing again; the new rows are written once more before they are
+    appended to the very table they were compared with.
+    """
+    from heliotel.sources.landed import rows_and_rejects
+
+    parsed = _materialize(spark, readings, f"{feed}-parsed")
+    rows, rejected = rows_and_rejects(parsed, list(keys), columns, label)
+    append_table(rejected, store, f"{feed}_rejected")
+    span = batch_range(parsed.filter("valid"))
+    return _materialize(spark, new_rows(rows, stored, keys=keys, date_range=span), f"{feed}-batch")
+
+
 def load_engine_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Loads every engine export into the engine table of ``store``; returns the rows appended.
 
@@ -295,22 +313,20 @@ def load_engine_exports(spark: SparkSession, folder: str, store: str | None = No
     stored keys.  Invalid lines go to the ``engine_rejected`` quarantine table.
     """
     store = store or work_folder(spark, "store")
-    lines = _t(spark, folder, "engine_lines")
-    rows, rejected = feeds.load_engine_exports(lines, read_stored(spark, store, "engine"))
-    batch = _materialize(spark, rows, "engine-batch")
+    readings = engine.engine_readings(engine.engine_export_lines(_t(spark, folder, "engine_lines")))
+    batch = _load(spark, readings, read_stored(spark, store, "engine"), "engine",
+                  engine.ENGINE_TABLE_COLUMNS, "engine", store)
     append_table(batch, store, "engine")
-    append_table(rejected, store, "engine_rejected")
     return batch
 
 
 def load_weather_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Loads weather exports into the weather table; returns the rows appended."""
     store = store or work_folder(spark, "store")
-    rows, rejected = feeds.load_weather_exports(_t(spark, folder, "weather_lines"),
-                                                read_stored(spark, store, "weather"))
-    batch = _materialize(spark, rows, "weather-batch")
+    readings = weather.weather_readings(_t(spark, folder, "weather_lines"))
+    batch = _load(spark, readings, read_stored(spark, store, "weather"), "weather",
+                  weather.WEATHER_TABLE_COLUMNS, "weather", store)
     append_table(batch, store, "weather")
-    append_table(rejected, store, "weather_rejected")
     return batch
 
 
@@ -324,10 +340,9 @@ def load_irradiance_exports(spark: SparkSession, folder: str, store: str | None
     stored = _t(spark, folder, "irradiance_store")
     appended = read_stored(spark, store, "pyro")
     history = stored if appended is None else stored.unionByName(appended)
-    rows, rejected = feeds.load_irradiance_exports(_t(spark, folder, "irradiance_lines"), history)
-    batch = _materialize(spark, rows, "pyro-batch")
+    readings = irradiance.irradiance_readings(_t(spark, folder, "irradiance_lines"))
+    batch = _load(spark, readings, history, "pyro", ["device_id", "Time", "Data"], "pyro", store)
     append_table(batch, store, "pyro")
-    append_table(rejected, store, "pyro_rejected")
     return batch
 
 
@@ -340,22 +355,21 @@ def load_daq_exports(spark: SparkSession, folder: str, store: str | None = None)
         if k is not None:
             part = k.select(F.lit(table).alias("daq_table"), "device_id", "Time")
             stored = part if stored is None else stored.unionByName(part)
-    rows, rejected = feeds.load_daq_exports(_t(spark, folder, "daq_lines"), stored)
-    batch = _materialize(spark, rows, "daq-batch")
+    readings = daq.daq_scans(_t(spark, folder, "daq_lines"))
+    batch = _load(spark, readings, stored, "daq", ["daq_table", "device_id", "Time", "channels"],
+                  F.col("daq_table"), store, keys=("daq_table", "device_id", "Time"))
     for table in daq.DAQ_CHANNELS:
         append_table(daq.daq_wide(batch, table), store, table)
-    append_table(rejected, store, "daq_rejected")
     return daq.daq_long(batch)
 
 
 def load_dish_logs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Loads tracker log files into dish_status; returns the rows appended."""
     store = store or work_folder(spark, "store")
-    rows, rejected = feeds.load_dish_logs(_t(spark, folder, "dish_log_lines"),
-                                          read_stored(spark, store, "dish_status"))
-    batch = _materialize(spark, rows, "dish-batch")
+    readings = dish.dish_readings(_t(spark, folder, "dish_log_lines"))
+    batch = _load(spark, readings, read_stored(spark, store, "dish_status"), "dish_status",
+                  dish.DISH_TABLE_COLUMNS, "dish_status", store)
     append_table(batch, store, "dish_status")
-    append_table(rejected, store, "dish_status_rejected")
     return batch
 
 

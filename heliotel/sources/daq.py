@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heliotel.functions.text import NUMBER_CORE, base_name, is_number, normalize_header
 from heliotel.functions.times import parse_mixed, time_key
-from heliotel.sources.landed import LINE_KEYS, data_lines, first_in_file_order, header_of
+from heliotel.sources.landed import LINE_KEYS, data_lines, header_of, rows_and_rejects
 
 HEADER_LINE = 7
 FIRST_KEPT, LAST_KEPT = 1, 9
@@ -86,13 +86,8 @@ def daq_scans(lines: DataFrame) -> DataFrame:
 
 def daq_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): first valid scan per (daq_table, device_id, Time) in file order."""
-    scans = daq_scans(lines)
-    rows = first_in_file_order(scans.filter("valid"), ["daq_table", "device_id", "Time"])
-    rejected = scans.filter(~F.col("valid")).select(
-        F.col("daq_table").alias("feed"), "path", "line_no", "reasons")
-    return rows.select("daq_table", "device_id", "Time", "channels"), rejected
-
-
+    return rows_and_rejects(daq_scans(lines), ["daq_table", "device_id", "Time"],
+                            ["daq_table", "device_id", "Time", "channels"], F.col("daq_table"))
 def daq_long(rows: DataFrame) -> DataFrame:
     """Stored scans in long form: one row per channel."""
     return (rows.select("daq_table", "device_id", "Time", F.explode("channels").alias("c"))

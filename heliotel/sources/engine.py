@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from heliotel.functions.text import (INTEGER_CORE, NUMBER_CORE, all_cells_match, base_name,
                                      is_int32, is_number, none_missing, normalize_header)
 from heliotel.functions.times import parse_day_first, time_key
-from heliotel.sources.landed import (LINE_KEYS, cell, data_lines, first_in_file_order,
-                                     header_of, positions)
+from heliotel.sources.landed import (LINE_KEYS, cell, data_lines, header_of, positions,
+                                     rows_and_rejects)
 
 HEADER_LINE = 9
 
@@ -135,9 +135,5 @@ def engine_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``rows`` keeps, per (device_id, Time), the first valid reading in file order.
     """
-    readings = engine_readings(engine_export_lines(lines))
-    valid = readings.filter("valid")
-    rows = first_in_file_order(valid, ["device_id", "Time"]).select(*ENGINE_TABLE_COLUMNS)
-    rejected = readings.filter(~F.col("valid")).select(
-        F.lit("engine").alias("feed"), "path", "line_no", "reasons")
-    return rows, rejected
+    return rows_and_rejects(engine_readings(engine_export_lines(lines)), ["device_id", "Time"],
+                            ENGINE_TABLE_COLUMNS, "engine")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heliotel.functions.text import is_number, sorted_reasons
 from heliotel.functions.times import combine_date_time, time_key
-from heliotel.sources.landed import cell, data_lines, first_in_file_order, header_of, positions
+from heliotel.sources.landed import cell, data_lines, header_of, positions, rows_and_rejects
 
 HEADER_LINE = 1
 
@@ -42,8 +42,5 @@ def irradiance_readings(lines: DataFrame) -> DataFrame:
 
 def irradiance_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): the first valid reading per (device_id, Time) in file order."""
-    readings = irradiance_readings(lines)
-    rows = first_in_file_order(readings.filter("valid"), ["device_id", "Time"])
-    rejected = readings.filter(~F.col("valid")).select(
-        F.lit("pyro").alias("feed"), "path", "line_no", "reasons")
-    return rows.select("device_id", "Time", "Data", "modified_at", "path"), rejected
+    return rows_and_rejects(irradiance_readings(lines), ["device_id", "Time"],
+                            ["device_id", "Time", "Data", "modified_at", "path"], "pyro")

@@ -63,6 +63,15 @@ def first_in_file_order(df: DataFrame, keys: list[str], order: list[str] | None
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def rows_and_rejects(readings: DataFrame, keys: list[str], columns: list[str],
+                     feed: str | Column) -> tuple[DataFrame, DataFrame]:
+    """Splits parsed readings into the first valid row per key and the rejected lines."""
+    label = F.lit(feed) if isinstance(feed, str) else feed
+    rows = first_in_file_order(readings.filter("valid"), keys).select(*columns)
+    rejected = readings.filter(~F.col("valid")).select(label.alias("feed"), "path", "line_no", "reasons")
+    return rows, rejected
+
+
 def read_landed_files(spark, pattern: str, device_pattern: str = r"/([^/]+)/[^/]+$",
                       binary: bool = False):
     """Landed export files on disk as a line table: device_id, path, modified_at, line_no, line.

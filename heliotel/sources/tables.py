@@ -15,13 +15,20 @@ def spread(df: DataFrame) -> DataFrame:
     """Spreads a scan that arrives in fewer partitions than the session has cores.
 
     A large input is already split into many partitions and is returned as is
-    (no shuffle); a file written as one row group would otherwise leave all the
-    parsing that follows to a single task.
+    (no shuffle, no copy).  A small file written as one row group would leave
+    all the parsing that follows to a single task, and a plain repartition does
+    not help because Catalyst pushes filters below it into the scan; so the
+    repartitioned rows are checkpointed to the shared checkpoint folder, which
+    also fixes them against executor loss.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    from heliotel.session import checkpoint_root
+
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    checkpoint_root(spark)
+    return df.repartition(cores).checkpoint(eager=True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heliotel.functions.text import NUMBER_CORE, csv_fields, decode_line, is_blank, is_number
 from heliotel.functions.times import parse_mixed, time_key
-from heliotel.sources.landed import LINE_KEYS, cell, first_in_file_order, positions
+from heliotel.sources.landed import LINE_KEYS, cell, positions, rows_and_rejects
 
 # Stored weather columns after Time, in table order.
 WEATHER_COLUMNS = [
@@ -121,8 +121,4 @@ def weather_readings(lines: DataFrame) -> DataFrame:
 
 def weather_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): first valid reading per (device_id, Time) in file order."""
-    readings = weather_readings(lines)
-    rows = first_in_file_order(readings.filter("valid"), ["device_id", "Time"])
-    rejected = readings.filter(~F.col("valid")).select(
-        F.lit("weather").alias("feed"), "path", "line_no", "reasons")
-    return rows.select(*WEATHER_TABLE_COLUMNS), rejected
+    return rows_and_rejects(weather_readings(lines), ["device_id", "Time"], WEATHER_TABLE_COLUMNS, "weather")
