@@ -546,3 +546,20 @@ SPLIT_DISH_FIELDS_SQL = """
 SELECT path, line_no, CAST(generate_subscripts(f, 1) AS INTEGER) AS position, unnest(f) AS piece
 FROM (SELECT path, line_no, regexp_split_to_array(line, '[,;:]+') AS f FROM dish_log_lines)
 """
+
+SELECT_EXPORT_FILES_SQL = """
+SELECT DISTINCT device_id, path, modified_at FROM engine_lines
+WHERE contains(lower(regexp_extract(path, '[^/]*$')), '.tsv')
+"""
+
+READ_DISH_LOG_SQL = r"""
+SELECT device_id, path, line_no, split_part(line, E'\t', 1) AS text FROM dish_log_lines
+WHERE NOT regexp_full_match(split_part(line, E'\t', 1), '[ \t\n\x0B\f\r]*')
+"""
+
+PROJECT_FIELDS_SQL = r"""
+SELECT path, line_no, f[1] AS Time_text, f[2] AS current_elevation_angle, f[3] AS current_azimuth_angle,
+       f[5] AS sun_elevation_angle, f[6] AS sun_azimuth_angle
+FROM (SELECT path, line_no, regexp_split_to_array(line, '[,;:]+') AS f FROM dish_log_lines
+      WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*'))
+"""

@@ -361,3 +361,46 @@ SELECT device_id, Time AS last_heartbeat, Time + to_seconds(timeout_s) AS outage
        nxt AS next_heartbeat, silence_s
 FROM gaps WHERE silence_s > timeout_s
 """
+
+DEVICE_OUTAGE_SUMMARY_SQL = f"""
+WITH outages AS ({HEARTBEAT_OUTAGES_SQL})
+SELECT device_id, CAST(outage_start AS DATE) AS day, count(*) AS outages, sum(silence_s) AS silence_s,
+       max(silence_s) AS longest_s
+FROM outages GROUP BY 1, 2
+"""
+
+EXTRACT_BOARD_TELEMETRY_SQL = r"""
+WITH m AS (SELECT DISTINCT device_id, Time, line_no, message FROM board_messages WHERE message <> 'no_data'),
+pieces AS (
+  SELECT device_id, Time, line_no, p.i, p.piece
+  FROM (SELECT device_id, Time, line_no, regexp_split_to_array(message, '[\r\n]') AS arr FROM m),
+       LATERAL (SELECT generate_subscripts(arr, 1) AS i, unnest(arr) AS piece) AS p),
+kept AS (
+  SELECT device_id, Time, line_no, i, string_split(regexp_extract(piece, 'gyro:(.*)$', 1), ',') AS f
+  FROM pieces WHERE contains(piece, 'gyro:')),
+ok AS (
+  SELECT * FROM kept
+  WHERE len(f) = 5 AND len(list_filter(f, lambda x: regexp_full_match(trim(x, E' \t\r\n\x0B\f'),
+                                           '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'))) = 5)
+SELECT device_id, Time, line_no,
+       CAST(row_number() OVER (PARTITION BY device_id, line_no ORDER BY i) - 1 AS INTEGER) AS record_no,
+       CAST(trim(f[1], E' \t\r\n\x0B\f') AS DOUBLE) AS elevation, CAST(trim(f[2], E' \t\r\n\x0B\f') AS DOUBLE) AS azimuth,
+       CAST(trim(f[3], E' \t\r\n\x0B\f') AS DOUBLE) AS yaw, CAST(trim(f[4], E' \t\r\n\x0B\f') AS DOUBLE) AS target_elevation,
+       CAST(trim(f[5], E' \t\r\n\x0B\f') AS DOUBLE) AS target_azimuth
+FROM ok
+"""
+
+TRACKING_ACCURACY_DAILY_SQL = f"""
+WITH r AS ({EXTRACT_BOARD_TELEMETRY_SQL}),
+e AS (SELECT device_id, Time,
+             CASE WHEN target_elevation <> -999 THEN target_elevation - elevation END AS ee,
+             CASE WHEN target_azimuth <> -999 THEN target_azimuth - azimuth END AS ea FROM r)
+SELECT device_id, CAST(Time AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE ee IS NOT NULL AND ea IS NOT NULL) AS with_target,
+       avg(abs(ee)) FILTER (WHERE ee IS NOT NULL AND ea IS NOT NULL) AS mean_abs_elevation,
+       avg(abs(ea)) FILTER (WHERE ee IS NOT NULL AND ea IS NOT NULL) AS mean_abs_azimuth,
+       CASE WHEN count(*) FILTER (WHERE ee IS NOT NULL AND ea IS NOT NULL) > 0 THEN
+         (count(*) FILTER (WHERE ee IS NOT NULL AND ea IS NOT NULL AND abs(ee) <= 0.1 AND abs(ea) <= 0.1))::DOUBLE
+         / count(*) FILTER (WHERE ee IS NOT NULL AND ea IS NOT NULL) END AS within_deadband
+FROM e GROUP BY 1, 2
+"""
