@@ -70,17 +70,17 @@ def read_meter_json(spark: SparkSession, folder: str) -> DataFrame:
 def select_export_files(spark: SparkSession, folder: str, table: str = "engine_lines",
                         contains: str = ".tsv", pick: str = "all") -> DataFrame:
     """Landed files of one feed whose lower-cased name contains ``contains``."""
-    return select_files(_t(spark, folder, table), contains, pick)
+    return select_files(read_table(spark, folder, table, parse=False), contains, pick)
 
 
 def newest_weather_export(spark: SparkSession, folder: str) -> DataFrame:
     """Most recently modified weather export per station (name containing '_')."""
-    return newest_file(_t(spark, folder, "weather_lines"), "_")
+    return newest_file(read_table(spark, folder, "weather_lines", parse=False), "_")
 
 
 def route_daq_files(spark: SparkSession, folder: str) -> DataFrame:
     """Target logger table of each thermocouple export file."""
-    return route_files(_t(spark, folder, "daq_lines")).select(
+    return route_files(read_table(spark, folder, "daq_lines", parse=False)).select(
         "device_id", "path", "modified_at", "daq_table")
 
 
@@ -255,7 +255,7 @@ def stored_keys_scan(spark: SparkSession, folder: str, first_date: dt.date | Non
 
 def latest_reading_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent stored irradiance reading per device (ties: greatest Data)."""
-    store = _t(spark, folder, "irradiance_store")
+    store = read_table(spark, folder, "irradiance_store", parse=False)
     return latest_row(store, ["device_id"], ["Time", "Data"], ["Time", "Data"])
 
 

@@ -31,7 +31,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores).checkpoint(eager=True)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet``, spread over the session's cores."""
+def read_table(spark: SparkSession, folder: str, name: str, parse: bool = True) -> DataFrame:
+    """A table stored as ``<folder>/<name>.parquet``.
+
+    With ``parse`` (for jobs that parse every line) a narrow scan is spread
+    over the session's cores; jobs that only read a few columns pass False.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df if name in SMALL_TABLES else spread(df)
+    return df if name in SMALL_TABLES or not parse else spread(df)
