@@ -73,10 +73,13 @@ def dish_log_lines(records: DataFrame) -> DataFrame:
 
 
 def write_dish_logs(lines: DataFrame, folder: str) -> None:
-    """Writes log lines as text files partitioned by device and date, in line order."""
+    """Writes log lines as text files partitioned by device and date, in line order.
+
+    Files are added to ``folder``; nothing already there is replaced.
+    """
     (lines.repartition("device_id", "log_date")
      .sortWithinPartitions("device_id", "log_date", "line_no")
-     .select("device_id", "log_date", "line").write.mode("overwrite")
+     .select("device_id", "log_date", "line").write.mode("append")
      .partitionBy("device_id", "log_date").text(folder))
 
 

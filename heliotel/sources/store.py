@@ -6,8 +6,6 @@ only the dates a batch touches.  Appends are by column name.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -40,6 +38,8 @@ def append_table(df: DataFrame, store: str, name: str) -> None:
 def write_clean_csv(df: DataFrame, folder: str, by: str = "device_id") -> None:
     """Writes ``Time,Data`` CSV files with a header and no index column, one folder per ``by``.
 
+    Files are added to ``folder``; nothing already there is replaced.
+
     Time is written as ``yyyy-MM-ddTHH:mm:ss``; Data as its shortest exact decimal
     text, empty when null.
     """
@@ -47,7 +47,8 @@ def write_clean_csv(df: DataFrame, folder: str, by: str = "device_id") -> None:
 
     out = df.select(by, format_iso(F.col("Time")).alias("Time"),
                     F.col("Data").cast("string").alias("Data"))
-    (out.repartition(by).write.mode("overwrite").partitionBy(by)
+    # One writer task per device and day: a busy device never writes from a single task.
+    (out.repartition(by, F.substring("Time", 1, 10)).write.mode("append").partitionBy(by)
      .option("header", True).option("nullValue", "").option("emptyValue", "")
      .csv(folder))
 
@@ -59,6 +60,3 @@ def read_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("device_id", F.regexp_replace("Time", "T", " ").cast("timestamp_ntz").alias("Time"),
                      "Data")
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(path)
