@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 LANDED_TABLES = ("engine_lines", "weather_lines", "irradiance_lines", "daq_lines", "dish_log_lines")
 TABLES = LANDED_TABLES + ("sites", "devices", "board_messages", "tracker_commands",
                           "encoder_counts", "irradiance_store", "meter_responses")
-# Dimension tables: small, never worth spreading.
-SMALL_TABLES = ("sites", "devices")
+# Tables never spread: small dimensions, and the stored history, which is read by key
+# and date range so its filters must reach the Parquet scan.
+SMALL_TABLES = ("sites", "devices", "irradiance_store")
 
 
 def spread(df: DataFrame) -> DataFrame:
