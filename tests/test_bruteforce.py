@@ -209,3 +209,103 @@ def test_meter_counter_deltas(spark, small):
     got = {(r["device_id"], r["Time"]): (r["power_produced"], r["delta"])
            for r in meters.meter_counter_deltas(spark, small).collect()}
     assert got == want
+
+
+def _normalize(name):
+    s = re.sub(r"[-\s/]+", "_", name.strip()).strip("_")
+    return re.sub(r"[^A-Za-z0-9_]", "", s).rstrip("_")
+
+
+def _day_first(text):
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})(\.\d{1,6})?", text or "")
+    if not m:
+        return None
+    d, mo, y, h, mi, s, _ = m.groups()
+    try:
+        return dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s))
+    except ValueError:
+        return None
+
+
+def test_load_engine_exports(spark, small):
+    from heliotel.sources.engine import ENGINE_COLUMNS
+
+    lines = [r for r in table(small, "engine_lines") if r["path"].lower().endswith(".tsv")]
+    headers = {r["path"]: [_normalize(h) for h in _decode(r["line"]).split("\t")] for r in lines if r["line_no"] == 9}
+    want = {}
+    for r in sorted(lines, key=_file_order):
+        text = _decode(r["line"])
+        if r["line_no"] <= 9 or not text.strip() or r["path"] not in headers:
+            continue
+        h, f = headers[r["path"]], text.split("\t")
+        cell = {n: (f[h.index(n)] if h.index(n) < len(f) else None) for n in set(h)}
+        t = _day_first(cell.get("Time"))
+        ok = t is not None
+        values = {}
+        for name, kind in ENGINE_COLUMNS:
+            c = cell.get(name)
+            if name == "Comments":
+                values[name] = c or None
+                continue
+            if not c:
+                ok = False
+            elif kind == "double":
+                ok &= bool(NUMBER.fullmatch(c))
+            elif kind == "int":
+                ok &= bool(re.fullmatch(r"[+-]?\d+", c)) and -2**31 <= int(c) < 2**31
+            else:
+                ok &= len(c) <= 50
+            values[name] = c
+        if ok:
+            want.setdefault((r["device_id"], t), (values["Power_W"], values["Active_Error_Code"],
+                                                  values["ECU_Software_ID"], values["Comments"]))
+    got = {(r["device_id"], r["Time"]): (r["Power_W"], r["Active_Error_Code"], r["ECU_Software_ID"], r["Comments"])
+           for r in ingest.load_engine_exports(spark, small).collect()}
+    assert got.keys() == want.keys()
+    for k, (p, e, s, c) in want.items():
+        assert got[k] == (float(p), int(e), s, c)
+
+
+def _month_first(text):
+    t = (text or "").strip().strip('"').strip()
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?", t)
+    if m:
+        g = list(map(int, m.groups()[:6]))
+        return dt.datetime(*g)
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])", t)
+    if m:
+        mo, d, y, h, mi, s, ap = m.groups()
+        if not 1 <= int(h) <= 12:
+            return None
+        return dt.datetime(int(y), int(mo), int(d), int(h) % 12 + (12 if ap.upper() == "PM" else 0), int(mi), int(s))
+    return None
+
+
+def test_load_daq_exports(spark, small):
+    lines = table(small, "daq_lines")
+    route = {"DAQ1": "daq1", "DAQ 2": "daq2", "DAQ 3": "daq3"}
+
+    def table_of(path):
+        base = path.rsplit("/", 1)[-1]
+        return next((t for p, t in route.items() if base.startswith(p)), None)
+
+    headers = {r["path"]: r["line"].removesuffix("\r").split(",") for r in lines if r["line_no"] == 7}
+    want = {}
+    for r in sorted(lines, key=_file_order):
+        text = r["line"].replace("\ufeff", "").removesuffix("\r")
+        t_name = table_of(r["path"])
+        if t_name is None or r["line_no"] <= 7 or not text.strip() or r["path"] not in headers:
+            continue
+        f = text.split(",")
+        t = _month_first(f[1] if len(f) > 1 else None)
+        cells = [f[i] if i < len(f) else None for i in range(2, 10)]
+        if t is None or any(c not in (None, "") and not NUMBER.fullmatch(c) for c in cells):
+            continue
+        names = [_normalize(h) for h in headers[r["path"]]][2:10]
+        key = (t_name, r["device_id"], t)
+        if key not in want:
+            want[key] = {n: (float(c) if c not in (None, "") else None) for n, c in zip(names, cells)}
+    got = {}
+    for r in ingest.load_daq_exports(spark, small).collect():
+        got.setdefault((r["daq_table"], r["device_id"], r["Time"]), {})[r["channel"]] = r["value"]
+    assert got == want
