@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from heliotel.functions.text import (INTEGER_CORE, NUMBER_CORE, all_cells_match, base_name,
                                      is_int32, is_number, none_missing, normalize_header)
 from heliotel.functions.times import parse_day_first, time_key
-from heliotel.sources.landed import (LINE_KEYS, cell, data_lines, header_of, positions,
-                                     rows_and_rejects)
+from heliotel.sources.landed import (LINE_KEYS, cell_array, data_lines, header_of, positions,
+                                     rows_and_rejects, string_array)
 
 HEADER_LINE = 9
 
@@ -92,42 +92,44 @@ def engine_readings(lines: DataFrame) -> DataFrame:
     kinds = ["time"] + [k for _, k in ENGINE_COLUMNS]
     headers = header_of(lines, HEADER_LINE, split_tabs)
     headers = (headers.withColumn("header", F.transform("raw_header", normalize_header))
-               .select("path", positions(F.col("header"), names)))
+               .select("path", positions("header", names)))
     data = data_lines(lines, HEADER_LINE).withColumn("fields", split_tabs(F.col("text")))
-    rec = data.join(headers, "path")
+    rec = data.join(headers, "path").select(*LINE_KEYS, cell_array(len(names)))
+
+    def c(i):
+        return F.get(F.col("_c"), F.lit(i))
 
     idx = {n: i for i, n in enumerate(names)}
     dbl = [n for n, k in ENGINE_COLUMNS if k == "double"]
     ints = [n for n, k in ENGINE_COLUMNS if k == "int"]
     ids = [n for n, k in ENGINE_COLUMNS if k == "string" and n != "Comments"]
-    dbl_arr = F.array(*[cell(idx[n]) for n in dbl]).try_cast("array<double>")
-    int_arr = F.array(*[cell(idx[n]) for n in ints]).try_cast("array<int>")
-    time_text = cell(0)
+    dbl_cells = [c(idx[n]) for n in dbl]
+    int_cells = [c(idx[n]) for n in ints]
+    int_arr = F.array(*int_cells).try_cast("array<int>")
+    time_text = c(0)
     parsed = parse_day_first(time_text)
     ids_ok = F.lit(True)
     for n in ids:
-        c = cell(idx[n])
-        ids_ok = ids_ok & F.coalesce((c != "") & (F.length(c) <= SOFTWARE_ID_LENGTH), F.lit(False))
-    valid = (parsed.isNotNull() & all_cells_match([cell(idx[n]) for n in dbl], NUMBER_CORE)
-             & all_cells_match([cell(idx[n]) for n in ints], INTEGER_CORE) & none_missing(int_arr) & ids_ok)
-    rec = rec.select(*LINE_KEYS, "fields", "_pos", time_text.alias("time_text"),
-                     time_key(parsed).alias("Time"), dbl_arr.alias("_d"), int_arr.alias("_i"),
-                     valid.alias("valid"))
-    spec = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("name"),
-                        F.array(*[F.lit(k) for k in kinds]).alias("kind"),
-                        F.array(*[cell(i) for i in range(len(names))]).alias("cell"))
+        ids_ok = ids_ok & F.coalesce((c(idx[n]) != "") & (F.length(c(idx[n])) <= SOFTWARE_ID_LENGTH), F.lit(False))
+    valid = (parsed.isNotNull() & all_cells_match(dbl_cells, NUMBER_CORE)
+             & all_cells_match(int_cells, INTEGER_CORE) & none_missing(int_arr) & ids_ok)
+    rec = rec.select(*LINE_KEYS, "_c", time_text.alias("time_text"),
+                     time_key(parsed).alias("Time"), F.array(*dbl_cells).try_cast("array<double>").alias("_d"),
+                     int_arr.alias("_i"), valid.alias("valid"))
+    spec = F.arrays_zip(string_array(names).alias("name"), string_array(kinds).alias("kind"),
+                        F.col("_c").alias("cell"))
     detail = F.array_sort(F.filter(F.flatten(F.transform(spec, _problems)), lambda r: r.isNotNull()))
     reasons = F.when(F.col("valid"), F.array().cast("array<string>")).otherwise(detail)
     values = []
     for name, kind in ENGINE_COLUMNS:
         if kind == "double":
-            values.append(F.get(F.col("_d"), F.lit(dbl.index(name))).alias(name))
+            values.append(f"get(_d, {dbl.index(name)}) AS `{name}`")
         elif kind == "int":
-            values.append(F.get(F.col("_i"), F.lit(ints.index(name))).alias(name))
+            values.append(f"get(_i, {ints.index(name)}) AS `{name}`")
         else:
-            c = cell(idx[name])
-            values.append(F.when(c != "", c).alias(name))
-    return rec.select(*LINE_KEYS, "time_text", "Time", *values, reasons.alias("reasons"), "valid")
+            values.append(f"CASE WHEN get(_c, {idx[name]}) <> '' THEN get(_c, {idx[name]}) END AS `{name}`")
+    out = rec.select(*LINE_KEYS, "_c", "time_text", "Time", "_d", "_i", reasons.alias("reasons"), "valid")
+    return out.selectExpr(*LINE_KEYS, "time_text", "Time", *values, "reasons", "valid")
 
 
 def engine_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

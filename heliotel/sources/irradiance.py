@@ -19,7 +19,7 @@ def split_commas(text):
 def irradiance_fields(lines: DataFrame) -> DataFrame:
     """Date, Time and Data text of each non-blank data line, columns found by header name."""
     headers = header_of(lines, HEADER_LINE, split_commas).select(
-        "path", positions(F.col("raw_header"), ["Date", "Time", "Data"]))
+        "path", positions("raw_header", ["Date", "Time", "Data"]))
     data = data_lines(lines, HEADER_LINE).withColumn("fields", split_commas(F.col("text")))
     return data.join(headers, "path").select(
         "device_id", "path", "modified_at", "line_no",

@@ -37,13 +37,30 @@ def data_lines(lines: DataFrame, after_line: int, decode: bool = True) -> DataFr
             .select(*LINE_KEYS, "text"))
 
 
-def positions(header: Column, names: list[str]) -> Column:
+def positions(header: str, names: list[str]) -> Column:
     """Array ``_pos`` of the 0-based position of each name in a header array (-1 when absent).
 
     Computed once per file; data lines then bind fields by index, one array
     column instead of one column per name.
     """
-    return F.array(*[(F.array_position(header, F.lit(n)).cast("int") - 1) for n in names]).alias("_pos")
+    # One SQL expression for the whole list: a wide header costs one call, not one per name.
+    items = ", ".join(f"CAST(array_position({header}, {sql_string(n)}) AS INT) - 1" for n in names)
+    return F.expr(f"array({items})").alias("_pos")
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_array(values: list[str]) -> Column:
+    """An array of string literals as one expression."""
+    return F.expr("array(" + ", ".join(sql_string(v) for v in values) + ")")
+
+
+def cell_array(count: int, name: str = "_c") -> Column:
+    """Array of the fields bound to the first ``count`` names given to :func:`positions`."""
+    return F.expr("array(" + ", ".join(f"get(fields, get(_pos, {i}))" for i in range(count)) + ")").alias(name)
 
 
 def cell(index: int) -> Column:

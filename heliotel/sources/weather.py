@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heliotel.functions.text import NUMBER_CORE, csv_fields, decode_line, is_blank, is_number
 from heliotel.functions.times import parse_mixed, time_key
-from heliotel.sources.landed import LINE_KEYS, cell, positions, rows_and_rejects
+from heliotel.sources.landed import LINE_KEYS, cell_array, positions, rows_and_rejects, string_array
 
 # Stored weather columns after Time, in table order.
 WEATHER_COLUMNS = [
@@ -91,32 +91,33 @@ def weather_readings(lines: DataFrame) -> DataFrame:
     out only for lines that fail.
     """
     names = ["Time"] + WEATHER_COLUMNS
-    heads = weather_headers(lines).select("path", positions(F.col("header"), names))
+    heads = weather_headers(lines).select("path", positions("header", names))
     text = decode_line(F.col("line"))
     units_row = (F.col("line_no") == 2) & (F.get(csv_fields(text), 0) == F.lit(""))
     data = (lines.filter((F.col("line_no") > 1) & ~units_row)
             .withColumn("text", text).filter(~is_blank(F.col("text")))
             .select(*LINE_KEYS, csv_fields(F.col("text")).alias("fields")))
-    rec = data.join(heads, "path")
+    rec = data.join(heads, "path").select(*LINE_KEYS, cell_array(len(names)))
 
-    cells = [cell(i) for i in range(1, len(names))]
-    joined = F.array_join(F.array(*cells), "\t", "")
+    cells = F.slice("_c", 2, len(WEATHER_COLUMNS))
+    joined = F.array_join(cells, "\t", "")
     allowed = f"(?:{NUMBER_CORE}|{MISSING_MARKER}|)"
     values_ok = F.coalesce(joined.rlike(f"^{allowed}(?:\t{allowed})*$"), F.lit(False))
-    parsed = parse_mixed(cell(0))
-    rec = rec.select(*LINE_KEYS, "fields", "_pos", time_key(parsed).alias("Time"),
-                     F.array(*cells).try_cast("array<double>").alias("_v"),
+    parsed = parse_mixed(F.get(F.col("_c"), F.lit(0)))
+    rec = rec.select(*LINE_KEYS, "_c", time_key(parsed).alias("Time"),
+                     cells.try_cast("array<double>").alias("_v"),
                      (parsed.isNotNull() & values_ok).alias("valid"))
-    spec = F.arrays_zip(F.array(*[F.lit(n) for n in WEATHER_COLUMNS]).alias("name"),
-                        F.array(*cells).alias("cell"))
+    spec = F.arrays_zip(string_array(WEATHER_COLUMNS).alias("name"),
+                        F.slice("_c", 2, len(WEATHER_COLUMNS)).alias("cell"))
     bad = F.filter(spec, lambda x: x["cell"].isNotNull() & (x["cell"] != "")
                    & (x["cell"] != MISSING_MARKER) & ~is_number(x["cell"]))
     detail = F.array_sort(F.concat(
         F.when(F.col("Time").isNull(), F.array(F.lit("Time:type"))).otherwise(F.array().cast("array<string>")),
         F.transform(bad, lambda x: F.concat(x["name"], F.lit(":type")))))
     reasons = F.when(F.col("valid"), F.array().cast("array<string>")).otherwise(detail)
-    values = [F.get(F.col("_v"), F.lit(i)).alias(n) for i, n in enumerate(WEATHER_COLUMNS)]
-    return rec.select(*LINE_KEYS, "Time", *values, reasons.alias("reasons"), "valid")
+    out = rec.select(*LINE_KEYS, "Time", "_v", reasons.alias("reasons"), "valid")
+    return out.selectExpr(*LINE_KEYS, "Time", *[f"get(_v, {i}) AS `{n}`" for i, n in enumerate(WEATHER_COLUMNS)],
+                          "reasons", "valid")
 
 
 def weather_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
