@@ -373,8 +373,9 @@ def load_dish_logs(spark: SparkSession, folder: str, store: str | None = None) -
     return batch
 
 
-def rejected_lines_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed data line a feed load rejects, with its reasons, for quarantine."""
+def rejected_lines_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every landed data line a feed load rejects, with its reasons, written to a quarantine table."""
+    store = store or work_folder(spark, "store")
     parts = [
         engine.engine_rows(_t(spark, folder, "engine_lines"))[1],
         weather.weather_rows(_t(spark, folder, "weather_lines"))[1],
@@ -385,7 +386,8 @@ def rejected_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    append_table(out, store, "quarantine")
+    return read_stored(spark, store, "quarantine")
 
 
 def load_all_feeds(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -425,26 +427,29 @@ def load_all_feeds(spark: SparkSession, folder: str, store: str | None = None) -
         results, "target STRING, rows_written BIGINT, rows_rejected BIGINT, status STRING")
 
 
-def replay_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows appended and store size for each daily run over the files that arrived that day.
+def replay_daily_loads(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Daily runs over the files that arrived each day (UTC), against the growing store.
 
-    A reading is appended by the first run (UTC arrival date) whose files hold a
-    valid reading of its key, unless the stored history already has the key; so
-    the replay is computed set-wise, without looping over runs on the driver.
+    A reading is appended by the run of the earliest file holding a valid
+    reading of its key, and that file's first such line is also the first in
+    file order overall; so every run's appends are the new rows of one load
+    over all files, tagged with the arrival date of their winning line.  They
+    are written to the store partitioned by run date in one job (no loop over
+    runs on the driver); ``run_daily_load`` performs a single scheduled run.
     """
     from pyspark.sql import Window
 
-    lines = _t(spark, folder, "irradiance_lines").withColumn(
-        "run_date", F.to_date(instant_to_utc_wall(F.col("modified_at"))))
-    store = _t(spark, folder, "irradiance_store")
-    runs = lines.select("run_date").distinct()
-    readings = irradiance.irradiance_readings(lines.drop("run_date")).filter("valid")
-    runs_of_file = lines.select("path", "run_date").distinct()
-    first_run = (readings.join(runs_of_file, "path").groupBy("device_id", "Time")
-                 .agg(F.min("run_date").alias("run_date")))
-    appended = new_rows(first_run, store, prune=False)
-    per_run = appended.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_appended"))
-    base = store.count()
+    store = store or work_folder(spark, "store")
+    lines = _t(spark, folder, "irradiance_lines")
+    stored = read_table(spark, folder, "irradiance_store", parse=False)
+    runs = lines.select(F.to_date(instant_to_utc_wall(F.col("modified_at"))).alias("run_date")).distinct()
+    rows, _ = irradiance.irradiance_rows(lines)
+    tagged = rows.withColumn("run_date", F.to_date(instant_to_utc_wall(F.col("modified_at"))))
+    appended = new_rows(tagged, stored).select("device_id", "Time", "Data", "run_date")
+    appended.write.mode("append").partitionBy("run_date").parquet(f"{store}/pyro_runs")
+    written = spark.read.parquet(f"{store}/pyro_runs")
+    per_run = written.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_appended"))
+    base = stored.count()
     cumulative = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     return (runs.join(per_run, "run_date", "left")
             .select("run_date", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"))
