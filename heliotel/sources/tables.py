@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 LANDED_TABLES = ("engine_lines", "weather_lines", "irradiance_lines", "daq_lines", "dish_log_lines")
 TABLES = LANDED_TABLES + ("sites", "devices", "board_messages", "tracker_commands",
                           "encoder_counts", "irradiance_store", "meter_responses")
+# Most partitions a narrow scan is spread over; more would only add tiny tasks.
+SPREAD_LIMIT = 64
 # Tables never spread: small dimensions, and the stored history, which is read by key
 # and date range so its filters must reach the Parquet scan.
 SMALL_TABLES = ("sites", "devices", "irradiance_store")
@@ -25,11 +27,11 @@ def spread(df: DataFrame) -> DataFrame:
     from heliotel.session import checkpoint_root
 
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    target = min(spark.sparkContext.defaultParallelism, SPREAD_LIMIT)
+    if df.rdd.getNumPartitions() >= target:
         return df
     checkpoint_root(spark)
-    return df.repartition(cores).checkpoint(eager=True)
+    return df.repartition(target).checkpoint(eager=True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, parse: bool = True) -> DataFrame:
