@@ -393,36 +393,38 @@ def rejected_lines_report(spark: SparkSession, folder: str, store: str | None =
 def load_all_feeds(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Runs every file-feed load into one store, isolating failures.
 
-    Returns one row per target table with rows written, lines rejected and
-    'ok' or 'failed'; a failing feed does not stop the others.
+    The five loads are independent Spark jobs submitted together from a small
+    thread pool, so the cluster works on all of them at once.  Returns one row
+    per target table with rows written, lines rejected and 'ok' or 'failed'; a
+    failing feed does not stop the others.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     store = store or work_folder(spark, "store")
-    results = []
 
     def run(targets, job, rejected_table):
         try:
             out = job(spark, folder, store)
             rejected = read_stored(spark, store, rejected_table)
-            n_rej = rejected.count() if rejected is not None else 0
             if targets == ["daq1", "daq2", "daq3"]:
                 counts = {r["daq_table"]: r["n"] for r in
                           out.select("daq_table", "device_id", "Time").distinct()
                           .groupBy("daq_table").agg(F.count(F.lit(1)).alias("n")).collect()}
                 rej = {r["feed"]: r["n"] for r in rejected.groupBy("feed").agg(
                     F.count(F.lit(1)).alias("n")).collect()} if rejected is not None else {}
-                for t in targets:
-                    results.append((t, counts.get(t, 0), rej.get(t, 0), "ok"))
-            else:
-                results.append((targets[0], out.count(), n_rej, "ok"))
+                return [(t, counts.get(t, 0), rej.get(t, 0), "ok") for t in targets]
+            n_rej = rejected.count() if rejected is not None else 0
+            return [(targets[0], out.count(), n_rej, "ok")]
         except Exception:
-            for t in targets:
-                results.append((t, 0, 0, "failed"))
-
-    run(["engine"], load_engine_exports, "engine_rejected")
-    run(["weather"], load_weather_exports, "weather_rejected")
-    run(["pyro"], load_irradiance_exports, "pyro_rejected")
-    run(["daq1", "daq2", "daq3"], load_daq_exports, "daq_rejected")
-    run(["dish_status"], load_dish_logs, "dish_status_rejected")
+            return [(t, 0, 0, "failed") for t in targets]
+
+    plan = [(["engine"], load_engine_exports, "engine_rejected"),
+            (["weather"], load_weather_exports, "weather_rejected"),
+            (["pyro"], load_irradiance_exports, "pyro_rejected"),
+            (["daq1", "daq2", "daq3"], load_daq_exports, "daq_rejected"),
+            (["dish_status"], load_dish_logs, "dish_status_rejected")]
+    with ThreadPoolExecutor(max_workers=len(plan)) as pool:
+        results = [row for rows in pool.map(lambda p: run(*p), plan) for row in rows]
     return spark.createDataFrame(
         results, "target STRING, rows_written BIGINT, rows_rejected BIGINT, status STRING")
 
