@@ -12,17 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotel.functions.text import normalize_header, split_dish_fields, strip_ws
-from heliotel.functions.times import (combine_date_time, epoch_to_utc_wall, format_iso,
-                                      format_spaced, instant_to_utc_wall, local_to_utc_wall, ntz_literal, parse_day_first,
-                                      parse_log_time, parse_mixed, time_key)
+from heliotel.functions.text import normalize_header, split_dish_fields
+from heliotel.functions.times import (combine_date_time, format_iso, format_spaced,
+                                      instant_to_utc_wall, local_to_utc_wall, ntz_literal,
+                                      parse_day_first, parse_log_time, parse_mixed, time_key)
 from heliotel.operators.incremental import (batch_range, date_bounds, latest_row, merge_new,
                                             new_rows, stored_keys)
 from heliotel.plans import feeds
 from heliotel.session import work_folder
 from heliotel.sources import daq, dish, engine, irradiance, meter, weather
 from heliotel.sources.files import newest_file, route_files, select_files
-from heliotel.sources.landed import LINE_KEYS, data_lines, first_in_file_order
+from heliotel.sources.landed import data_lines
 from heliotel.sources.store import (append_table, read_clean_csv, read_stored, write_clean_csv)
 from heliotel.sources.tables import read_table
 from heliotel.sources.weather import MISSING_MARKER, WEATHER_COLUMNS, stored_weather_name
