@@ -9,7 +9,8 @@ on one large integer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -108,40 +109,59 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, chars_per_edit: in
     twice are reported under each id.  The items go out in blocks of about ``block_chars``
     characters, each searched for in all documents.
     """
-    items = benchmark.where("trim(text) != ''").select("item_id", "text")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-total // block_chars)
     schema = "doc_id bigint, item_id bigint, start bigint, end bigint, edits bigint"
-    spark = docs.sparkSession
-    found = spark.createDataFrame([], schema)
+
+    def search(finder_of) -> DataFrame:
+        def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = finder_of()
+            for batch in batches:
+                texts = pc.fill_null(batch.column(1), "")
+                rows = [(i, *m) for i, t in enumerate(texts) for m in finder.find(folded(t.as_py()))]
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(columns[0]), *columns[1:]],
+                                                 ["doc_id", "item_id", "start", "end", "edits"])
+
+        return docs.select("doc_id", "text").mapInArrow(searched, schema)
+
+    found = docs.sparkSession.createDataFrame([], schema)
+    for finder_of in item_blocks(benchmark, chars_per_edit, block_chars):
+        found = found.unionByName(search(finder_of))
+    return found
+
+
+def item_blocks(benchmark: DataFrame, chars_per_edit: int, block_chars: int) -> Iterator[Callable[[], PieceFinder]]:
+    """For each block of benchmark items, a function that gives a task the finder of its pieces."""
+    items = benchmark.where("trim(text) != ''").select("item_id", "text")
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        found = found.unionByName(_search(docs, [(r.item_id, folded(r.text)) for r in rows], chars_per_edit, schema))
-    return found
+        shared = benchmark.sparkSession.sparkContext.broadcast([(r.item_id, folded(r.text)) for r in rows])
+        name = uuid.uuid4().hex
 
+        def finder_of(shared=shared, name=name) -> PieceFinder:
+            if name not in _finders:
+                _finders.clear()
+                _finders[name] = PieceFinder(shared.value, chars_per_edit)
+            return _finders[name]
 
-def _search(docs: DataFrame, items: list[tuple[int, str]], chars_per_edit: int, schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    name = f"{id(shared)}-{hash(tuple(items))}"
+        yield finder_of
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _finders:
-            _finders.clear()
-            _finders[name] = PieceFinder(shared.value, chars_per_edit)
-        finder = _finders[name]
-        for batch in batches:
-            texts = pc.fill_null(batch.column(1), "")
-            rows = [(i, *m) for i, t in enumerate(texts) for m in finder.find(folded(t.as_py()))]
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(columns[0]), *columns[1:]],
-                                             ["doc_id", "item_id", "start", "end", "edits"])
 
-    return docs.select("doc_id", "text").mapInArrow(searched, schema)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHARS_PER_EDIT,
+                      block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents in which ``benchmark_passages`` finds nothing, unchanged."""
+    def search(finder_of, docs: DataFrame) -> DataFrame:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = finder_of()
+            for batch in batches:
+                texts = pc.fill_null(batch.column("text"), "")
+                yield batch.filter(pa.array([next(finder.find(folded(t.as_py())), None) is None for t in texts], pa.bool_()))
 
+        return docs.mapInArrow(clean, docs.schema)
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found; a row without doc_id stays."""
-    return docs.join(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    for finder_of in item_blocks(benchmark, chars_per_edit, block_chars):
+        docs = search(finder_of, docs)
+    return docs
 
 
 def document_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

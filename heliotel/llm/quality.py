@@ -161,9 +161,22 @@ def labelled_features(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS)
     return np.array(found.x.tolist()).reshape(-1, len(FEATURES)), found.y.to_numpy()
 
 
+def quality_rule(docs: DataFrame, labels: DataFrame, keep_from: float, fit_rows: int):
+    """A function from the counts and features of texts to (base rule failed, kept, score)."""
+    x, good = labelled_features(docs, labels, fit_rows)
+    trees = fit_trees(x, good, list(FEATURES.values())) if len(np.unique(good)) > 1 else None
+
+    def rule(counts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
+        score = trees.score(features) if trees else np.ones(len(features))
+        return failed, ~failed & (score >= keep_from), score
+
+    return rule
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM,
                   fit_rows: int = FIT_ROWS) -> DataFrame:
-    """Counts, score and verdict of every document; keeps all columns needed to join back.
+    """Counts, score and verdict of every document.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept and score, a row for each input row.  A document fails the base
@@ -172,24 +185,31 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
     them at least ``keep_from``.  The trees are fitted on at most ``fit_rows`` labelled
     documents; without labels of both kinds, the base rule decides alone.
     """
-    x, good = labelled_features(docs, labels, fit_rows)
-    trees = fit_trees(x, good, list(FEATURES.values())) if len(np.unique(good)) > 1 else None
+    rule = quality_rule(docs, labels, keep_from, fit_rows)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_pieces(batches):
             counts, features = document_counts(data, offsets)
-            failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
-            score = trees.score(features) if trees else np.ones(len(features))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in counts.T), pa.array(failed),
-                 pa.array(~failed & (score >= keep_from)), pa.array(score)],
-                ["doc_id", *COUNTS, "base_failed", "kept", "score"])
+                [batch.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in counts.T),
+                 *map(pa.array, rule(counts, features))], ["doc_id", *COUNTS, "base_failed", "kept", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(
         judged, "doc_id bigint, " + "".join(f"{c} bigint, " for c in COUNTS)
         + "base_failed boolean, kept boolean, score double")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, unchanged."""
+    rule = quality_rule(docs, labels, keep_from, fit_rows)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_pieces(batches):
+            yield batch.filter(pa.array(rule(*document_counts(data, offsets))[1]))
+
+    return docs.mapInArrow(chosen, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are good enough to train on, by rules learned from the labelled ones."""
     return judge_quality(spark.read.parquet(f"{folder}/documents.parquet"),
