@@ -8,7 +8,8 @@ windows with the same anchor form a unit, about one for every 100 bytes.
 1. Units whose anchor occurs once hold no repeated window and are dropped.
 2. Units with equal text are repeated as a whole.
 3. Where one anchor has units of different text, a passage may end inside them.  One of
-   each text is compared window by window.
+   each text is compared window by window, after a first look at what groups of
+   neighbouring windows have in common.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def cut_texts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
 
 
 def text_units(docs: DataFrame, length: int) -> DataFrame:
-    """Units of all texts: doc_id, at (first window), n (windows), anchor and content (hashes)."""
+    """Units of all texts: doc_id, at (first window), lead (from there to the anchor), n (windows), anchor, content (hashes)."""
     half = length // 2
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,47 +106,64 @@ def text_units(docs: DataFrame, length: int) -> DataFrame:
                                 + parts[last] + (stops - starts).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(doc[starts] + row)), pa.array(starts - offsets[doc[starts]] + place),
-                     pa.array(stops - starts, pa.int64()), pa.array(parts[anchor[starts]].view(np.int64)),
-                     pa.array(content.view(np.int64))], ["doc_id", "at", "n", "anchor", "content"])
+                     pa.array(anchor[starts] - starts), pa.array(stops - starts, pa.int64()), pa.array(parts[anchor[starts]].view(np.int64)),
+                     pa.array(content.view(np.int64))], ["doc_id", "at", "lead", "n", "anchor", "content"])
 
-    return docs.select("doc_id", "text").mapInArrow(found, "doc_id bigint, at bigint, n bigint, anchor bigint, content bigint")
+    return docs.select("doc_id", "text").mapInArrow(found, "doc_id bigint, at bigint, lead bigint, n bigint, anchor bigint, content bigint")
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Runs of windows that occur elsewhere too: doc_id, at (start of the first window), n."""
     half = length // 2
     units = stored(text_units(docs, length), "text-units")
-    shared = stored(units.join(units.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor", "left_semi"),
-                    "shared-units")
+    # Kept apart from the join, which can then split an anchor that very many units have.
+    common = stored(units.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")
+    shared = stored(units.join(common, "anchor", "left_semi"), "shared-units")
     contents = stored(shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "at", "n")).alias("u")), "unit-contents")
+        F.count("*").alias("times"), F.min(F.struct("doc_id", "at", "lead", "n")).alias("u")), "unit-contents")
     whole = shared.join(contents.where("times > 1").select("anchor", "content"), ["anchor", "content"], "left_semi") \
         .select("doc_id", "at", "n")
     open_ = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("times").alias("least")) \
         .where("contents > 1 and least = 1").select("anchor")
     asked = (contents.join(open_, "anchor", "left_semi").select("u.*", (F.col("times") == 1).alias("single"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n", "single")).alias("units")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "lead", "n", "single")).alias("units")))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_pieces(batches):
             lists = batch.column("units")
             rows = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
-            at, n, single = (pc.struct_field(lists.flatten(), k).to_numpy(zero_copy_only=False) for k in ("at", "n", "single"))
-            each = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(at, n)
-            places = each + np.repeat(offsets[rows], n)
-            hashes = np.zeros(len(places), dtype=np.uint64)
-            order = np.argsort(places, kind="stable")
+            at, lead, n, single = (pc.struct_field(lists.flatten(), k).to_numpy(zero_copy_only=False)
+                                   for k in ("at", "lead", "n", "single"))
+            order = np.argsort(at + offsets[rows], kind="stable")
+            begins = (at + offsets[rows])[order]
             for lo in range(0, len(data), 4 * _CUT):
-                mine = order[slice(*np.searchsorted(places[order], [lo, lo + 4 * _CUT]))]
-                if len(mine):
-                    hashes[mine] = window_hash(part_hashes(data[lo:lo + 4 * _CUT + length], half), places[mine] - lo, half)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(np.repeat(rows, n))), pa.array(each), pa.array(np.repeat(single, n)),
-                 pa.array(hashes.view(np.int64))], ["doc_id", "at", "single", "window"])
-
-    windows = stored(docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(
-        opened, "doc_id bigint, at bigint, single boolean, window bigint"), "open-windows")
-    again = windows.groupBy("window").count().where("count > 1").select("window")
+                mine = order[slice(*np.searchsorted(begins, [lo, lo + 4 * _CUT]))]
+                if not len(mine):
+                    continue
+                parts = part_hashes(data[lo:lo + 4 * _CUT + 2 * length], half)
+                of = np.repeat(mine, n[mine])
+                each = np.arange(len(of)) - np.repeat(np.cumsum(n[mine]) - n[mine], n[mine])
+                place = each + (at + offsets[rows])[of] - lo
+                # Windows whose anchor lies equally far in, to within a step, share the text around it.
+                steps = -(-(lead[of] - each) // step)
+                anchor = place + lead[of] - each
+                middle = mix64(parts[anchor - step * np.maximum(steps - 1, 0)] * _FACTOR
+                               + parts[anchor + half - step * steps] + steps.astype(np.uint64))
+                opens = np.flatnonzero(np.append(True, (np.diff(of) != 0) | (np.diff(steps) != 0)))
+                hashes = pa.array(window_hash(parts, place, half).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows[of[opens]])), pa.array(at[of[opens]] + each[opens]),
+                     pa.array(single[of[opens]]), pa.array(middle[opens].view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.append(opens, len(of)), pa.int32()), hashes)],
+                    ["doc_id", "at", "single", "middle", "windows"])
+
+    step = max(1, length // 16)
+    groups = stored(docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(
+        opened, "doc_id bigint, at bigint, single boolean, middle bigint, windows array<bigint>"), "window-groups")
+    common = stored(groups.groupBy("middle").count().where("count > 1").select("middle"), "common-middles")
+    windows = stored(groups.join(common, "middle", "left_semi").select("doc_id", "at", "single", F.posexplode("windows").alias("i", "window"))
+                     .select("doc_id", (F.col("at") + F.col("i")).alias("at"), "single", "window"), "windows")
+    again = stored(windows.groupBy("window").count().where("count > 1").select("window"), "common-windows")
     parts = windows.where("single").join(again, "window", "left_semi").select("doc_id", "at", F.lit(1).cast("bigint").alias("n"))
     return whole.unionByName(parts)
 
