@@ -49,7 +49,13 @@ def sun_position(utc_wall: Column, latitude: Column, longitude: Column) -> Colum
     center = ((F.lit(1.914602) - t * (F.lit(0.004817) + t * F.lit(0.000014))) * F.sin(mr)
               + (F.lit(0.019993) - t * F.lit(0.000101)) * F.sin(mr * 2)
               + F.lit(0.000289) * F.sin(mr * 3))
-    true_long = l0 + center
+    # Pull of Venus, Jupiter and the Moon on the Earth, and a slow term; angles count from 1900.
+    t1900 = t + F.lit(1.0)
+    turn = lambda start, rate: _rad(F.pmod(F.lit(start) + t1900 * F.lit(rate), F.lit(360.0)))
+    pull = (F.lit(0.00134) * F.cos(turn(153.23, 22518.7541)) + F.lit(0.00154) * F.cos(turn(216.57, 45037.5082))
+            + F.lit(0.00200) * F.cos(turn(312.69, 32964.3577)) + F.lit(0.00179) * F.sin(turn(350.74, 445267.1142))
+            + F.lit(0.00178) * F.sin(turn(231.19, 20.20)))
+    true_long = l0 + center + pull
     anomaly = _rad(m + center)
     radius = F.lit(1.000001018) * (F.lit(1.0) - ecc * ecc) / (F.lit(1.0) + ecc * F.cos(anomaly))
     omega = _rad(F.lit(125.04452) - t * F.lit(1934.136261))

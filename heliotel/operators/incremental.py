@@ -21,10 +21,17 @@ def stored_keys(stored: DataFrame, first_date: dt.date | None = None,
                 last_date: dt.date | None = None, keys=("device_id",)) -> DataFrame:
     """Distinct ``(keys, Time truncated to the second)`` of a stored table within a date range.
 
-    The range is applied to the raw ``Time`` so it reaches the Parquet scan as a
-    pushed filter (and as partition pruning on a date-partitioned store).
+    The range is applied to the raw ``Time`` so it reaches the Parquet scan as a pushed
+    filter, and to the partition column ``date`` where the table has it, so that
+    other dates aren't even listed.
     """
-    df = stored.select(*keys, "Time")
+    df = stored
+    if "date" in stored.columns:
+        if first_date is not None:
+            df = df.filter(F.col("date") >= F.lit(first_date))
+        if last_date is not None:
+            df = df.filter(F.col("date") <= F.lit(last_date))
+    df = df.select(*keys, "Time")
     if first_date is not None:
         df = df.filter(F.col("Time") >= ntz_literal(dt.datetime.combine(first_date, dt.time())))
     if last_date is not None:
@@ -39,22 +46,25 @@ def batch_range(batch: DataFrame, time: str = "Time") -> tuple[dt.date | None, d
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
-def new_rows(batch: DataFrame, stored: DataFrame | None, keys=("device_id", "Time"),
+def new_rows(batch: DataFrame, stored: DataFrame | list[DataFrame | None] | None, keys=("device_id", "Time"),
              prune: bool = True, date_range: tuple | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is absent from ``stored`` (compared at whole seconds).
 
     Stored rows always win and are never compared by value; old unseen keys are
     accepted; a missing store makes every row new.  With ``prune`` the stored side
-    is limited to the batch's date range before the anti-join.
+    is limited to the batch's date range before the anti-join.  Several stored
+    tables may be given, each with its own partitioning.
     """
-    if stored is None:
+    tables = [t for t in (stored if isinstance(stored, list) else [stored]) if t is not None]
+    if not tables:
         return batch
     lo, hi = (date_range or batch_range(batch)) if prune else (None, None)
     if prune and lo is None:
         return batch
     others = [k for k in keys if k != "Time"]
-    existing = stored_keys(stored, lo, hi, keys=others)
-    return batch.join(existing, list(keys), "left_anti")
+    for table in tables:
+        batch = batch.join(stored_keys(table, lo, hi, keys=others), list(keys), "left_anti")
+    return batch
 
 
 def merge_new(stored: DataFrame, batch: DataFrame, keys=("device_id", "Time")) -> DataFrame:

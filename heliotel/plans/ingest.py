@@ -8,6 +8,7 @@ new folder under the session's checkpoint root and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from heliotel.session import work_folder
 from heliotel.sources import daq, dish, engine, irradiance, meter, weather
 from heliotel.sources.files import newest_file, route_files, select_files
 from heliotel.sources.landed import data_lines
-from heliotel.sources.store import (append_table, read_clean_csv, read_stored, write_clean_csv)
+from heliotel.sources.store import (append_rejected, append_table, read_clean_csv, read_stored, write_clean_csv)
 from heliotel.sources.tables import read_table
 from heliotel.sources.weather import MISSING_MARKER, WEATHER_COLUMNS, stored_weather_name
 
@@ -70,17 +71,17 @@ def read_meter_json(spark: SparkSession, folder: str) -> DataFrame:
 def select_export_files(spark: SparkSession, folder: str, table: str = "engine_lines",
                         contains: str = ".tsv", pick: str = "all") -> DataFrame:
     """Landed files of one feed whose lower-cased name contains ``contains``."""
-    return select_files(read_table(spark, folder, table, parse=False), contains, pick)
+    return select_files(read_table(spark, folder, table), contains, pick)
 
 
 def newest_weather_export(spark: SparkSession, folder: str) -> DataFrame:
     """Most recently modified weather export per station (name containing '_')."""
-    return newest_file(read_table(spark, folder, "weather_lines", parse=False), "_")
+    return newest_file(read_table(spark, folder, "weather_lines"), "_")
 
 
 def route_daq_files(spark: SparkSession, folder: str) -> DataFrame:
     """Target logger table of each thermocouple export file."""
-    return route_files(read_table(spark, folder, "daq_lines", parse=False)).select(
+    return route_files(read_table(spark, folder, "daq_lines")).select(
         "device_id", "path", "modified_at", "daq_table")
 
 
@@ -255,7 +256,7 @@ def stored_keys_scan(spark: SparkSession, folder: str, first_date: dt.date | Non
 
 def latest_reading_per_device(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent stored irradiance reading per device (ties: greatest Data)."""
-    store = read_table(spark, folder, "irradiance_store", parse=False)
+    store = read_table(spark, folder, "irradiance_store")
     return latest_row(store, ["device_id"], ["Time", "Data"], ["Time", "Data"])
 
 
@@ -275,12 +276,6 @@ def merge_irradiance_store(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed loads with writes
 
-def _write_and_read(spark: SparkSession, df: DataFrame, store: str, name: str) -> DataFrame:
-    """Appends ``df`` to a stored table and returns the rows just written, read back."""
-    append_table(df, store, name)
-    return read_stored(spark, store, name)
-
-
 def _materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Writes a result once to the shared work folder and reads it back (cuts lineage)."""
     path = work_folder(spark, purpose)
@@ -288,7 +283,7 @@ def _materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _load(spark: SparkSession, readings: DataFrame, stored: DataFrame | None, feed: str,
+def _load(spark: SparkSession, readings: DataFrame, stored: DataFrame | list | None, feed: str,
           columns: list[str], label, store: str, keys=("device_id", "Time")) -> DataFrame:
     """Parses once, appends the rejected lines, and returns the new rows, frozen.
 
@@ -301,7 +296,7 @@ def _load(spark: SparkSession, readings: DataFrame, stored: DataFrame | None, fe
 
     parsed = _materialize(spark, readings, f"{feed}-parsed")
     rows, rejected = rows_and_rejects(parsed, list(keys), columns, label)
-    append_table(rejected, store, f"{feed}_rejected")
+    append_rejected(rejected, store, f"{feed}_rejected")
     span = batch_range(parsed.filter("valid"))
     return _materialize(spark, new_rows(rows, stored, keys=keys, date_range=span), f"{feed}-batch")
 
@@ -314,7 +309,7 @@ def load_engine_exports(spark: SparkSession, folder: str, store: str | None = No
     """
     store = store or work_folder(spark, "store")
     readings = engine.engine_readings(engine.engine_export_lines(_t(spark, folder, "engine_lines")))
-    batch = _load(spark, readings, read_stored(spark, store, "engine"), "engine",
+    batch = _load(spark, readings, read_stored(spark, store, "engine", dated=True), "engine",
                   engine.ENGINE_TABLE_COLUMNS, "engine", store)
     append_table(batch, store, "engine")
     return batch
@@ -324,7 +319,7 @@ def load_weather_exports(spark: SparkSession, folder: str, store: str | None = N
     """Loads weather exports into the weather table; returns the rows appended."""
     store = store or work_folder(spark, "store")
     readings = weather.weather_readings(_t(spark, folder, "weather_lines"))
-    batch = _load(spark, readings, read_stored(spark, store, "weather"), "weather",
+    batch = _load(spark, readings, read_stored(spark, store, "weather", dated=True), "weather",
                   weather.WEATHER_TABLE_COLUMNS, "weather", store)
     append_table(batch, store, "weather")
     return batch
@@ -337,9 +332,7 @@ def load_irradiance_exports(spark: SparkSession, folder: str, store: str | None
     to the ``pyro`` table of ``store`` (its appended part) and returned.
     """
     store = store or work_folder(spark, "store")
-    stored = _t(spark, folder, "irradiance_store")
-    appended = read_stored(spark, store, "pyro")
-    history = stored if appended is None else stored.unionByName(appended)
+    history = [_t(spark, folder, "irradiance_store"), read_stored(spark, store, "pyro", dated=True)]
     readings = irradiance.irradiance_readings(_t(spark, folder, "irradiance_lines"))
     batch = _load(spark, readings, history, "pyro", ["device_id", "Time", "Data"], "pyro", store)
     append_table(batch, store, "pyro")
@@ -349,12 +342,8 @@ def load_irradiance_exports(spark: SparkSession, folder: str, store: str | None
 def load_daq_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Loads logger exports into the daq1, daq2 and daq3 tables; returns stored readings in long form."""
     store = store or work_folder(spark, "store")
-    keys = [read_stored(spark, store, t) for t in daq.DAQ_CHANNELS]
-    stored = None
-    for table, k in zip(daq.DAQ_CHANNELS, keys):
-        if k is not None:
-            part = k.select(F.lit(table).alias("daq_table"), "device_id", "Time")
-            stored = part if stored is None else stored.unionByName(part)
+    tables = {t: read_stored(spark, store, t, dated=True) for t in daq.DAQ_CHANNELS}
+    stored = [k.select(F.lit(t).alias("daq_table"), "device_id", "Time", "date") for t, k in tables.items() if k is not None]
     readings = daq.daq_scans(_t(spark, folder, "daq_lines"))
     batch = _load(spark, readings, stored, "daq", ["daq_table", "device_id", "Time", "channels"],
                   F.col("daq_table"), store, keys=("daq_table", "device_id", "Time"))
@@ -367,7 +356,7 @@ def load_dish_logs(spark: SparkSession, folder: str, store: str | None = None) -
     """Loads tracker log files into dish_status; returns the rows appended."""
     store = store or work_folder(spark, "store")
     readings = dish.dish_readings(_t(spark, folder, "dish_log_lines"))
-    batch = _load(spark, readings, read_stored(spark, store, "dish_status"), "dish_status",
+    batch = _load(spark, readings, read_stored(spark, store, "dish_status", dated=True), "dish_status",
                   dish.DISH_TABLE_COLUMNS, "dish_status", store)
     append_table(batch, store, "dish_status")
     return batch
@@ -386,7 +375,7 @@ def rejected_lines_report(spark: SparkSession, folder: str, store: str | None =
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    append_table(out, store, "quarantine")
+    append_rejected(out, store, "quarantine")
     return read_stored(spark, store, "quarantine")
 
 
@@ -396,16 +385,19 @@ def load_all_feeds(spark: SparkSession, folder: str, store: str | None = None) -
     The five loads are independent Spark jobs submitted together from a small
     thread pool, so the cluster works on all of them at once.  Returns one row
     per target table with rows written, lines rejected and 'ok' or 'failed'; a
-    failing feed does not stop the others.
+    failing feed does not stop the others.  Rejected lines are those of the landed
+    files given now, however often they were loaded before.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     store = store or work_folder(spark, "store")
 
-    def run(targets, job, rejected_table):
+    def run(targets, job, rejected_table, landed):
         try:
             out = job(spark, folder, store)
             rejected = read_stored(spark, store, rejected_table)
+            if rejected is not None:
+                rejected = rejected.join(_t(spark, folder, landed).select("path").distinct(), "path", "left_semi")
             if targets == ["daq1", "daq2", "daq3"]:
                 counts = {r["daq_table"]: r["n"] for r in
                           out.select("daq_table", "device_id", "Time").distinct()
@@ -416,13 +408,14 @@ def load_all_feeds(spark: SparkSession, folder: str, store: str | None = None) -
             n_rej = rejected.count() if rejected is not None else 0
             return [(targets[0], out.count(), n_rej, "ok")]
         except Exception:
+            logging.getLogger(__name__).exception("The load of %s failed", ", ".join(targets))
             return [(t, 0, 0, "failed") for t in targets]
 
-    plan = [(["engine"], load_engine_exports, "engine_rejected"),
-            (["weather"], load_weather_exports, "weather_rejected"),
-            (["pyro"], load_irradiance_exports, "pyro_rejected"),
-            (["daq1", "daq2", "daq3"], load_daq_exports, "daq_rejected"),
-            (["dish_status"], load_dish_logs, "dish_status_rejected")]
+    plan = [(["engine"], load_engine_exports, "engine_rejected", "engine_lines"),
+            (["weather"], load_weather_exports, "weather_rejected", "weather_lines"),
+            (["pyro"], load_irradiance_exports, "pyro_rejected", "irradiance_lines"),
+            (["daq1", "daq2", "daq3"], load_daq_exports, "daq_rejected", "daq_lines"),
+            (["dish_status"], load_dish_logs, "dish_status_rejected", "dish_log_lines")]
     with ThreadPoolExecutor(max_workers=len(plan)) as pool:
         results = [row for rows in pool.map(lambda p: run(*p), plan) for row in rows]
     return spark.createDataFrame(
@@ -435,23 +428,23 @@ def replay_daily_loads(spark: SparkSession, folder: str, store: str | None = Non
     A reading is appended by the run of the earliest file holding a valid
     reading of its key, and that file's first such line is also the first in
     file order overall; so every run's appends are the new rows of one load
-    over all files, tagged with the arrival date of their winning line.  They
-    are written to the store partitioned by run date in one job (no loop over
-    runs on the driver); ``run_daily_load`` performs a single scheduled run.
+    over all files, tagged with the arrival date of their winning line.  They are
+    appended to the ``pyro`` table that the other loads use, in one job (no loop over
+    runs on the driver), so that repeating the runs appends nothing.
     """
     from pyspark.sql import Window
 
     store = store or work_folder(spark, "store")
     lines = _t(spark, folder, "irradiance_lines")
-    stored = read_table(spark, folder, "irradiance_store", parse=False)
+    stored = read_table(spark, folder, "irradiance_store")
     runs = lines.select(F.to_date(instant_to_utc_wall(F.col("modified_at"))).alias("run_date")).distinct()
     rows, _ = irradiance.irradiance_rows(lines)
     tagged = rows.withColumn("run_date", F.to_date(instant_to_utc_wall(F.col("modified_at"))))
-    appended = new_rows(tagged, stored).select("device_id", "Time", "Data", "run_date")
-    appended.write.mode("append").partitionBy("run_date").parquet(f"{store}/pyro_runs")
-    written = spark.read.parquet(f"{store}/pyro_runs")
-    per_run = written.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_appended"))
-    base = stored.count()
+    earlier = read_stored(spark, store, "pyro", dated=True)
+    appended = _materialize(spark, new_rows(tagged, [stored, earlier]).select("device_id", "Time", "Data", "run_date"), "pyro-runs")
+    base = stored.count() + (earlier.count() if earlier is not None else 0)
+    append_table(appended.drop("run_date"), store, "pyro")
+    per_run = appended.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_appended"))
     cumulative = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     return (runs.join(per_run, "run_date", "left")
             .select("run_date", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"))
@@ -467,9 +460,7 @@ def run_daily_load(spark: SparkSession, folder: str, store: str, run_date: dt.da
     """
     lines = _t(spark, folder, "irradiance_lines").filter(
         F.to_date(instant_to_utc_wall(F.col("modified_at"))) == F.lit(run_date))
-    stored = _t(spark, folder, "irradiance_store")
-    appended = read_stored(spark, store, "pyro")
-    history = stored if appended is None else stored.unionByName(appended)
+    history = [_t(spark, folder, "irradiance_store"), read_stored(spark, store, "pyro", dated=True)]
     rows, _ = feeds.load_irradiance_exports(lines, history)
     batch = _materialize(spark, rows, "pyro-run")
     n = batch.count()

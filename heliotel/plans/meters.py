@@ -11,7 +11,7 @@ from heliotel.functions.times import epoch_to_local, epoch_to_utc_wall, utc_wall
 from heliotel.plans import feeds
 from heliotel.session import work_folder
 from heliotel.sources import meter
-from heliotel.sources.store import append_table, read_stored
+from heliotel.sources.store import append_rejected, append_table, read_stored
 from heliotel.sources.tables import read_table
 
 
@@ -92,7 +92,7 @@ def load_meter_responses(spark: SparkSession, folder: str, store: str | None = N
     append_table(batch, store, "meter")
     rejected = feeds.meter_rejected(_t(spark, folder, "meter_responses"), _t(spark, folder, "devices"),
                                     _t(spark, folder, "sites"))
-    append_table(rejected, store, "meter_rejected")
+    append_rejected(rejected, store, "meter_rejected")
     return batch
 
 

@@ -17,12 +17,13 @@ from heliotel.functions.times import (format_log_stamp, local_to_utc_wall, secon
 from heliotel.functions.tracker import (DEADBAND, NO_TARGET, STOW_TARGET, commanded_target,
                                         deadband_class, mode_of_letter, pointing_error,
                                         shortest_arc)
+from heliotel.operators.incremental import new_rows
 from heliotel.operators.sequences import day_chunk, neighbour_value, running_last, running_sum
 from heliotel.plans.feeds import site_zones
 from heliotel.session import work_folder
 from heliotel.sources.board import telemetry_records
 from heliotel.sources.commands import decode_commands as decode, heartbeats
-from heliotel.sources.store import append_table
+from heliotel.sources.store import append_table, read_stored
 from heliotel.sources.tables import read_table
 
 # Link timeouts in seconds by link kind; unknown links use the Wi-Fi value.
@@ -91,12 +92,19 @@ def write_dish_log_files(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def board_telemetry_to_dish_status(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """dish_status rows from board telemetry, appended to ``store`` and logged as dated files."""
+    """The dish_status table after appending the seconds of board telemetry that it lacks.
+
+    The same seconds are also logged as dated files; a repeated run adds nothing.
+    """
     store = store or work_folder(spark, "store")
     records = _records(spark, folder)
-    rows = dish_status_rows(records)
+    path = work_folder(spark, "dish-status-batch")
+    new_rows(dish_status_rows(records), read_stored(spark, store, "dish_status", dated=True)).write.parquet(path)
+    rows = spark.read.parquet(path)
     append_table(rows, store, "dish_status")
-    write_dish_logs(dish_log_lines(records), f"{store}/dish_logs")
+    fresh = records.withColumn("_second", time_key(F.col("Time"))).join(
+        rows.select("device_id", F.col("Time").alias("_second")), ["device_id", "_second"], "left_semi").select(records.columns)
+    write_dish_logs(dish_log_lines(fresh), f"{store}/dish_logs")
     return spark.read.parquet(f"{store}/dish_status").drop("date")
 
 

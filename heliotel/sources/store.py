@@ -17,13 +17,17 @@ def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
-def read_stored(spark: SparkSession, store: str, name: str, schema: str | None = None) -> DataFrame | None:
-    """The stored table, or None when it has never been written (a missing table is empty)."""
+def read_stored(spark: SparkSession, store: str, name: str, dated: bool = False) -> DataFrame | None:
+    """The stored table, or None when it has never been written (a missing table is empty).
+
+    With ``dated`` it keeps its partition column, by which a new-row check leaves out
+    the dates that a batch doesn't touch.
+    """
     try:
         df = spark.read.parquet(table_path(store, name))
     except AnalysisException:
         return None
-    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
+    return df if dated else df.drop(PARTITION_COLUMN)
 
 
 def append_table(df: DataFrame, store: str, name: str) -> None:
@@ -35,6 +39,14 @@ def append_table(df: DataFrame, store: str, name: str) -> None:
     writer.parquet(table_path(store, name))
 
 
+def append_rejected(rejected: DataFrame, store: str, name: str) -> None:
+    """Appends rejected lines (feed, path, line_no, reasons) that the table doesn't hold yet."""
+    known = read_stored(rejected.sparkSession, store, name)
+    if known is not None:
+        rejected = rejected.join(known.select("path", "line_no"), ["path", "line_no"], "left_anti").select(rejected.columns)
+    append_table(rejected, store, name)
+
+
 def write_clean_csv(df: DataFrame, folder: str, by: str = "device_id") -> None:
     """Writes ``Time,Data`` CSV files with a header and no index column, one folder per ``by``.
 

@@ -37,6 +37,6 @@ def test_outages_and_stalls_stay_in_the_jvm(spark, data_dir):
 
 def test_flat_scans_read_only_needed_columns(spark, data_dir):
     plan = plan_of(ingest.latest_reading_per_device(spark, data_dir))
-    assert "ReadSchema: struct<device_id:string,Time:timestamp_ntz,Data:double>" in plan or "irradiance_store" in plan
+    assert "ReadSchema: struct<device_id:string,Time:timestamp_ntz,Data:double>" in plan
     plan = plan_of(ingest.route_daq_files(spark, data_dir))
     assert "line:" not in plan.split("ReadSchema:")[1].split("\n")[0]
