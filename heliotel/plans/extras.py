@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliotel.functions.tracker import NO_TARGET
+from heliotel.operators.sequences import day_chunk
 from heliotel.plans import feeds
+from heliotel.session import work_folder
 from heliotel.sources import daq
 from heliotel.sources.engine import ENGINE_COLUMNS
 from heliotel.sources.tables import read_table
@@ -23,9 +27,14 @@ def _t(spark, folder, name):
     return read_table(spark, folder, name)
 
 
-def _measure(df: DataFrame, name: str, value, unit: str) -> DataFrame:
-    return df.groupBy("device_id", F.to_date("Time").alias("day")).agg(value.alias("value")).select(
-        F.lit(name).alias("measure"), "device_id", "day", F.col("value").cast("double"), F.lit(unit).alias("unit"))
+def _measures(df: DataFrame, *measures: tuple[str, str, Column]) -> DataFrame:
+    """Daily values per device of measures given as (name, unit, aggregate), in one pass over the feed."""
+    daily = df.groupBy("device_id", F.to_date("Time").alias("day")).agg(
+        *(value.cast("double").alias(name) for name, _, value in measures))
+    rows = F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"), F.lit(unit).alias("unit"))
+                     for name, unit, _ in measures))
+    return daily.select("device_id", "day", F.explode(rows).alias("m")).select(
+        "m.measure", "device_id", "day", "m.value", "m.unit")
 
 
 def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,46 +51,45 @@ def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
     dish, _ = feeds.load_dish_logs(_t(spark, folder, "dish_log_lines"))
     meter = feeds.counter_deltas(feeds.meter_readings(
         _t(spark, folder, "meter_responses"), _t(spark, folder, "devices"), _t(spark, folder, "sites")))
-    tracked = dish.filter(F.col("sun_elevation_angle") != F.lit(NO_TARGET))
+    off = lambda axis: F.abs(F.col(f"sun_{axis}_angle") - F.col(f"current_{axis}_angle"))
     parts = [
-        _measure(engine, "engine_energy", F.max("Energy_Generated_kWh") - F.min("Energy_Generated_kWh"), "kWh"),
-        _measure(engine, "engine_running_share", F.avg((F.col("Engine_Running") == 1).cast("double")), "ratio"),
-        _measure(engine, "engine_peak_power", F.max("Power_W"), "W"),
-        _measure(pyro, "insolation", F.sum(F.greatest(F.col("Data"), F.lit(0.0)) * SAMPLE_HOURS), "Wh/m2"),
-        _measure(pyro, "peak_irradiance", F.max("Data"), "W/m2"),
-        _measure(weather, "outdoor_max", F.max("Outdoor_temperature"), "F"),
-        _measure(weather, "outdoor_min", F.min("Outdoor_temperature"), "F"),
-        _measure(weather, "rainfall", F.max("Daily_rainfall"), "in"),
-        _measure(daq.daq_long(daq_rows), "thermocouple_mean", F.avg("value"), "C"),
-        _measure(tracked, "tracking_error", F.avg(F.abs(F.col("sun_elevation_angle") - F.col("current_elevation_angle"))
-                                                  + F.abs(F.col("sun_azimuth_angle") - F.col("current_azimuth_angle"))),
-                 "deg"),
-        _measure(meter, "meter_energy", F.sum(F.when(F.col("delta") >= 0, F.col("delta"))), "Wh"),
+        _measures(engine,
+                  ("engine_energy", "kWh", F.max("Energy_Generated_kWh") - F.min("Energy_Generated_kWh")),
+                  ("engine_running_share", "ratio", F.avg((F.col("Engine_Running") == 1).cast("double"))),
+                  ("engine_peak_power", "W", F.max("Power_W"))),
+        _measures(pyro,
+                  ("insolation", "Wh/m2", F.sum(F.greatest(F.col("Data"), F.lit(0.0)) * SAMPLE_HOURS)),
+                  ("peak_irradiance", "W/m2", F.max("Data"))),
+        _measures(weather,
+                  ("outdoor_max", "F", F.max("Outdoor_temperature")),
+                  ("outdoor_min", "F", F.min("Outdoor_temperature")),
+                  ("rainfall", "in", F.max("Daily_rainfall"))),
+        _measures(daq.daq_long(daq_rows), ("thermocouple_mean", "C", F.avg("value"))),
+        _measures(dish.filter(F.col("sun_elevation_angle") != F.lit(NO_TARGET)),
+                  ("tracking_error", "deg", F.avg(off("elevation") + off("azimuth")))),
+        _measures(meter, ("meter_energy", "Wh", F.sum(F.when(F.col("delta") >= 0, F.col("delta"))))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def fault_labels(readings: DataFrame, horizon_s: int = FAULT_HORIZON_S) -> DataFrame:
     """Adds ``label``: 1 when a non-zero error code occurs within ``horizon_s`` after the reading.
 
-    Fault readings are rare, so they are bucketed by hour and joined to readings
-    of the same or the previous bucket; this avoids a per-device window, which
-    would put a busy engine's whole history into one task.
+    The next fault is looked up within the reading's day, and for the last faultless
+    stretch of a day in a summary with one row for each engine and day.
     """
-    bucket = F.floor(F.unix_micros(F.col("Time").cast("timestamp")) / F.lit(horizon_s * 1_000_000))
-    faults = (readings.filter(F.col("Active_Error_Code") != 0)
-              .select("device_id", F.col("Time").alias("_ft"), bucket.alias("_b")))
-    faults = faults.unionByName(faults.withColumn("_b", F.col("_b") - 1))
-    keyed = readings.withColumn("_b", bucket)
-    ahead = (keyed.join(faults, ["device_id", "_b"])
-             .filter((F.col("_ft") > F.col("Time"))
-                     & (F.col("_ft") <= F.timestamp_add("SECOND", F.lit(horizon_s), F.col("Time"))))
-             .select("device_id", "Time").distinct().withColumn("label", F.lit(1.0)))
-    return (keyed.drop("_b").join(ahead, ["device_id", "Time"], "left")
-            .withColumn("label", F.coalesce("label", F.lit(0.0))))
+    rest = Window.partitionBy("device_id", "_day").orderBy("Time").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("device_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    fault = F.when(F.col("Active_Error_Code") != 0, F.col("Time"))
+    df = readings.withColumn("_day", day_chunk("Time")).withColumn("_fault", fault)
+    # Readings of one engine have different times, so the rows after this one are those of later times.
+    df = df.withColumn("_next", F.min("_fault").over(rest))
+    days = df.groupBy("device_id", "_day").agg(F.min("_fault").alias("_f")).select(
+        "device_id", "_day", F.min("_f").over(later).alias("_later"))
+    soon = F.coalesce("_next", "_later") <= F.timestamp_add("SECOND", F.lit(horizon_s), F.col("Time"))
+    return (df.join(days, ["device_id", "_day"], "left")
+            .withColumn("label", F.coalesce(soon.cast("double"), F.lit(0.0)))
+            .drop("_day", "_fault", "_next", "_later"))
 
 
 def engine_fault_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +113,10 @@ def engine_fault_model(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelled.join(cut, "device_id").withColumn(
         "split", F.when(F.unix_micros(F.col("Time").cast("timestamp")) <= F.col("_cut"), "train")
         .otherwise("test")).drop("_cut")
+    # Fitting passes over the rows many times, so they are parsed and labelled once.
+    path = work_folder(spark, "fault-labels")
+    labelled.select("device_id", "Time", "split", "label", *features).write.parquet(path)
+    labelled = spark.read.parquet(path)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

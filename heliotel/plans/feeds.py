@@ -50,12 +50,9 @@ def load_dish_logs(lines: DataFrame, stored: DataFrame | None = None):
 
 
 def site_zones(devices: DataFrame, sites: DataFrame) -> DataFrame:
-    """device_id with its site's latitude, longitude and IANA time zone.
-
-    ``sites`` is a fixed list of a few dozen rows, so it is broadcast.
-    """
+    """device_id with its site's latitude, longitude and IANA time zone."""
     return (devices.select("device_id", "site_id", "link")
-            .join(F.broadcast(sites.select("site_id", "latitude", "longitude", "time_zone")),
+            .join(sites.select("site_id", "latitude", "longitude", "time_zone"),
                   "site_id", "left"))
 
 

@@ -8,7 +8,7 @@ messages is spread over one task per day instead of one task in total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliotel.functions.solar import sun_position as sun_expr
@@ -315,29 +315,72 @@ def device_outage_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- encoders
 
-def positions(counts: DataFrame) -> DataFrame:
-    """Axis angle at each encoder row from pulse counts, restarted by calibrations.
+def _signed_pulses(counter: Column, before: Column, direction: Column) -> Column:
+    """Pulses since the counter's previous value; a fallen counter restarted and counts from zero."""
+    raw = F.when(before.isNull(), 0).when(counter < before, counter).otherwise(counter - before)
+    return F.coalesce(F.when(direction == 1, raw).when(direction == -1, -raw), F.lit(0)).cast("bigint")
+
+
+def axis_travel(counts: DataFrame) -> DataFrame:
+    """Adds to each encoder row the axis' signed pulses so far and the calibrations it counts from.
 
-    Pulses are integer counter differences (a fallen counter is a restart and
-    counts from zero), signed by direction and summed as integers; the angle is
-    the latest valid calibration plus the pulses since, over 792.22 per degree,
-    wrapped into [0, 360).
+    ``total`` sums the pulses up to the row.  ``fix`` is the latest valid calibration at or
+    before it and ``earlier_fix`` the latest one before it, each with its angle, Time and total.
+    Days are counted on their own; a summary with a row for each axis and day carries the
+    counter, the total and the calibration from one day to the next.
     """
     keys, order = ["device_id", "axis"], ["Time", "line_no"]
-    df = counts.withColumn("_day", day_chunk("Time"))
-    df = neighbour_value(df, keys, "_day", order, "counter", "_prev")
-    raw = F.when(F.col("_prev").isNull(), F.lit(0)).when(
-        F.col("counter") < F.col("_prev"), F.col("counter")).otherwise(F.col("counter") - F.col("_prev"))
-    signed = F.when(F.col("direction") == 1, raw).when(F.col("direction") == -1, -raw).otherwise(F.lit(0))
-    df = df.withColumn("_pulses", signed.cast("bigint"))
-    df = running_sum(df, keys, "_day", order, "_pulses", "_total")
-    cal_ok = F.col("calibration").between(0, 360)
-    df = df.withColumn("_cal", F.when(cal_ok, F.struct(F.col("calibration").alias("angle"),
-                                                         F.col("_total").alias("at"))))
-    df = running_last(df, keys, "_day", order, {"_last_cal": "_cal"})
-    angle = F.col("_last_cal.angle") + (F.col("_total") - F.col("_last_cal.at")) / F.lit(PULSES_PER_DEGREE)
-    return df.select("device_id", "axis", "Time", "line_no",
-                     F.when(F.col("_last_cal").isNotNull(), F.pmod(angle, F.lit(360.0))).alias("position"))
+    day = Window.partitionBy(*keys, "_day").orderBy(*order)
+    so_far, ahead = (day.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    moved = _signed_pulses(F.col("counter"), F.lag("counter").over(day), F.col("direction"))
+    fix = F.when(F.col("calibration").between(0, 360), F.struct(F.col("calibration").alias("angle"), "Time", "total"))
+    df = (counts.withColumn("_day", day_chunk("Time")).withColumn("_moved", moved)
+          .withColumn("total", F.sum("_moved").over(so_far)).withColumn("_fix", fix)
+          .withColumn("fix", F.last("_fix", ignorenulls=True).over(so_far))
+          .withColumn("earlier_fix", F.last("_fix", ignorenulls=True).over(ahead)))
+
+    days = Window.partitionBy(*keys).orderBy("_day")
+    past = days.rowsBetween(Window.unboundedPreceding, -1)
+    at = F.struct(*order)
+    shifted = lambda f, by: F.when(f.isNotNull(), F.struct(f["angle"].alias("angle"), f["Time"].alias("Time"),
+                                                           (f["total"] + by).alias("total")))
+    carried = (df.groupBy(*keys, "_day").agg(
+        F.min_by(F.struct("counter", "direction"), at).alias("first"), F.max_by("counter", at).alias("last"),
+        F.sum("_moved").alias("moved"), F.max_by("_fix", F.when(F.col("_fix").isNotNull(), at)).alias("f"))
+        # The day's first row moved since the last row of the day before.
+        .withColumn("step", _signed_pulses(F.col("first.counter"), F.lag("last").over(days), F.col("first.direction")))
+        .withColumn("_start", F.col("step") + F.coalesce(F.sum(F.col("moved") + F.col("step")).over(past), F.lit(0)))
+        .withColumn("_carried", F.last(shifted(F.col("f"), F.col("_start")), ignorenulls=True).over(past))
+        .select(*keys, "_day", "_start", "_carried"))
+    start = F.coalesce("_start", F.lit(0))
+    return df.join(carried, [*keys, "_day"], "left").select(
+        *counts.columns, (F.col("total") + start).alias("total"),
+        *(F.coalesce(shifted(F.col(f), start), F.col("_carried")).alias(f) for f in ("fix", "earlier_fix")))
+
+
+def _counted_angle(fix: str) -> Column:
+    """The angle of a calibration plus the pulses since, in [0, 360)."""
+    return F.pmod(F.col(f"{fix}.angle") + (F.col("total") - F.col(f"{fix}.total")) / F.lit(PULSES_PER_DEGREE), F.lit(360.0))
+
+
+def positions(counts: DataFrame) -> DataFrame:
+    """Axis angle at each encoder row: the latest valid calibration plus the pulses since."""
+    return axis_travel(counts).select("device_id", "axis", "Time", "line_no", _counted_angle("fix").alias("position"))
+
+
+def drifts(counts: DataFrame) -> DataFrame:
+    """How far the counted angle of an axis was off at each valid calibration but its first."""
+    turn = F.col("calibration") - F.col("counted")
+    return (axis_travel(counts).where("calibration between 0 and 360 and earlier_fix is not null")
+            .withColumn("counted", _counted_angle("earlier_fix"))
+            .select("device_id", "axis", "Time", "line_no", "calibration", "counted",
+                    (F.pmod(turn + 180, F.lit(360.0)) - 180).alias("drift"),
+                    (seconds_between(F.col("earlier_fix.Time"), F.col("Time")) / 3600).alias("hours")))
+
+
+def calibration_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of every tracker axis between calibrations, to plan when to calibrate again."""
+    return drifts(_t(spark, folder, "encoder_counts"))
 
 
 def encoder_positions(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,34 @@ def test_encoder_positions(spark, small):
         assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-6
 
 
+def test_calibration_drift(spark):
+    # Counts every two hours with restarts of the counter, turns and invalid calibrations, made up for the test.
+    rows = [{"device_id": d, "axis": a, "Time": dt.datetime(2024, 1, 1) + dt.timedelta(hours=2 * i), "line_no": 100 * k + i,
+             "counter": (i * 7919 * (k + 1)) % 30000, "direction": (1, 1, -1, 0, None)[(i + k) % 5],
+             "calibration": {0: 350.0, 5: 400.0, 9: 10.5, 10: 0.0, 31: 360.0, 44: -1.0, 57: 181.25}.get(i - k)}
+            for k, (d, a) in enumerate([("t", "azimuth"), ("t", "elevation"), ("u", "azimuth")]) for i in range(60)]
+    counts = spark.createDataFrame(rows, "device_id STRING, axis STRING, Time TIMESTAMP_NTZ, line_no BIGINT, "
+                                         "counter BIGINT, direction INT, calibration DOUBLE")
+    want, state = {}, {}
+    for r in rows:
+        key = (r["device_id"], r["axis"])
+        before, angle, pulses, since = state.get(key, (None, None, 0, None))
+        step = 0 if before is None else (r["counter"] if r["counter"] < before else r["counter"] - before)
+        pulses += step * {1: 1, -1: -1}.get(r["direction"], 0)
+        c = r["calibration"]
+        if c is not None and 0 <= c <= 360:
+            if angle is not None:
+                counted = (angle + pulses / 792.22) % 360
+                want[(r["device_id"], r["line_no"])] = (counted, c - counted, (r["Time"] - since).total_seconds() / 3600)
+            angle, pulses, since = c, 0, r["Time"]
+        state[key] = (r["counter"], angle, pulses, since)
+    got = {(r["device_id"], r["line_no"]): r for r in tracker.drifts(counts).collect()}
+    assert want and got.keys() == want.keys()
+    for k, (counted, drift, hours) in want.items():
+        assert abs((got[k]["counted"] - counted + 180) % 360 - 180) < 1e-6 and abs(got[k]["hours"] - hours) < 1e-9
+        assert -180 <= got[k]["drift"] < 180 and abs((got[k]["drift"] - drift + 180) % 360 - 180) < 1e-6
+
+
 def test_command_state(spark, small):
     letters = {"t": "track", "s": "stow", "w": "wake", "m": "idle", "z": "idle",
                "a": "motor_test", "b": "motor_test", "c": "motor_test", "d": "motor_test", "e": "motor_test"}
