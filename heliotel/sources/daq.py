@@ -99,9 +99,12 @@ def _channel_is(name: str):
     return lambda c: c["channel"] == F.lit(name)
 
 
+def channel(name: str) -> Column:
+    """The value of a scan's channel, by name."""
+    return F.get(F.filter("channels", _channel_is(name)), 0)["value"]
+
+
 def daq_wide(rows: DataFrame, table: str) -> DataFrame:
     """Stored scans of one logger table in its wide layout, channels bound by name."""
     part = rows.filter(F.col("daq_table") == table)
-    cols = [F.get(F.filter("channels", _channel_is(name)), 0)["value"].alias(name)
-            for name in DAQ_CHANNELS[table]]
-    return part.select("device_id", "Time", *cols)
+    return part.select("device_id", "Time", *(channel(name).alias(name) for name in DAQ_CHANNELS[table]))
