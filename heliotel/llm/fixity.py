@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliotel.llm.texts import stored
 from heliotel.session import work_folder
 
 RANGE_BITS, FAN_BITS, LEVELS = 16, 4, 5
@@ -65,8 +66,9 @@ def damaged_records(index: DataFrame, replica: DataFrame) -> DataFrame:
             above = suspects.withColumnRenamed("node", "above")
             own, other = (t.withColumn("above", F.shiftright("node", FAN_BITS)).join(above, ["archive", "above"], "left_semi")
                           .drop("above") for t in (own, other))
-        suspects = (own.join(other.withColumnRenamed("hash", "other"), ["archive", "node"], "full")
-                    .where(~F.col("hash").eqNullSafe(F.col("other"))).select("archive", "node"))
+        # Stored, as both replicas and the next level read it.
+        suspects = stored(own.join(other.withColumnRenamed("hash", "other"), ["archive", "node"], "full")
+                          .where(~F.col("hash").eqNullSafe(F.col("other"))).select("archive", "node"), "differing-nodes")
     records = [t.select("archive", "offset", "sha256").distinct().withColumn("node", F.shiftright("offset", RANGE_BITS))
                .join(suspects, ["archive", "node"], "left_semi").drop("node") for t in (index, replica)]
     own, other = records
