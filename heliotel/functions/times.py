@@ -30,6 +30,9 @@ US_OR_ISO_DATE = r"^(?:(\d{2})/(\d{2})/(\d{4})|(\d{4})-(\d{2})-(\d{2})) (\d{2}):
 # yyyy-MM-dd-HH-mm-ss (tracker logs).
 LOG_STAMP = r"^(\d{4})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})$"
 
+# Hours by which the zones that weather stations name are behind UTC.
+ZONE_HOURS = {"EDT": 4, "EST": 5, "CDT": 5, "CST": 6, "MDT": 6, "MST": 7, "PDT": 7, "PST": 8, "HST": 10}
+
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -93,10 +96,12 @@ def parse_log_time(text: Column) -> Column:
                                     _g(t, p, 4), _g(t, p, 5), _g(t, p, 6)))
 
 
-def time_key(ts: Column) -> Column:
-    """Zoneless time truncated to the whole second."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts),
-                                F.hour(ts), F.minute(ts), F.second(ts))
+def time_key(ts: Column, precision: str = "second") -> Column:
+    """Zoneless time cut down to the ``second`` or ``minute``; ``microsecond`` keeps all of it."""
+    if precision == "microsecond":
+        return ts
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                                {"second": F.second(ts), "minute": F.lit(0)}[precision])
 
 
 def format_spaced(ts: Column) -> Column:
@@ -132,6 +137,16 @@ def local_to_utc_wall(wall: Column, zone: Column) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), wall)
 
 
+def zoned_to_utc_wall(wall: Column, text: Column, zone: Column) -> Column:
+    """Wall clock as UTC wall clock, by the zone abbreviation that ends its text, else by an IANA zone.
+
+    The abbreviation tells the two passes of a repeated autumn hour apart.
+    """
+    hours = F.create_map(*(F.lit(v) for pair in ZONE_HOURS.items() for v in pair))
+    behind = hours[F.regexp_extract(text, r'([A-Z]+)"?\s*$', 1)]
+    return F.coalesce(F.timestamp_add("HOUR", behind, wall), local_to_utc_wall(wall, zone))
+
+
 def utc_wall_to_epoch_micros(wall: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), wall)
 

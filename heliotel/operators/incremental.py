@@ -18,8 +18,8 @@ def date_bounds(batch: DataFrame, time: str = "Time", by: list[str] | None = Non
 
 
 def stored_keys(stored: DataFrame, first_date: dt.date | None = None,
-                last_date: dt.date | None = None, keys=("device_id",)) -> DataFrame:
-    """Distinct ``(keys, Time truncated to the second)`` of a stored table within a date range.
+                last_date: dt.date | None = None, keys=("device_id",), precision: str = "second") -> DataFrame:
+    """Distinct ``(keys, Time cut to the precision)`` of a stored table within a date range.
 
     The range is applied to the raw ``Time`` so it reaches the Parquet scan as a pushed
     filter, and to the partition column ``date`` where the table has it, so that
@@ -37,7 +37,7 @@ def stored_keys(stored: DataFrame, first_date: dt.date | None = None,
     if last_date is not None:
         end = dt.datetime.combine(last_date + dt.timedelta(days=1), dt.time())
         df = df.filter(F.col("Time") < ntz_literal(end))
-    return df.select(*keys, time_key(F.col("Time")).alias("Time")).distinct()
+    return df.select(*keys, time_key(F.col("Time"), precision).alias("Time")).distinct()
 
 
 def batch_range(batch: DataFrame, time: str = "Time") -> tuple[dt.date | None, dt.date | None]:
@@ -47,8 +47,8 @@ def batch_range(batch: DataFrame, time: str = "Time") -> tuple[dt.date | None, d
 
 
 def new_rows(batch: DataFrame, stored: DataFrame | list[DataFrame | None] | None, keys=("device_id", "Time"),
-             prune: bool = True, date_range: tuple | None = None) -> DataFrame:
-    """Rows of ``batch`` whose key is absent from ``stored`` (compared at whole seconds).
+             prune: bool = True, date_range: tuple | None = None, precision: str = "second") -> DataFrame:
+    """Rows of ``batch`` whose key is absent from ``stored`` (times compared at the given precision).
 
     Stored rows always win and are never compared by value; old unseen keys are
     accepted; a missing store makes every row new.  With ``prune`` the stored side
@@ -63,7 +63,7 @@ def new_rows(batch: DataFrame, stored: DataFrame | list[DataFrame | None] | None
         return batch
     others = [k for k in keys if k != "Time"]
     for table in tables:
-        batch = batch.join(stored_keys(table, lo, hi, keys=others), list(keys), "left_anti")
+        batch = batch.join(stored_keys(table, lo, hi, keys=others, precision=precision), list(keys), "left_anti")
     return batch
 
 

@@ -3,7 +3,8 @@
 Each load returns ``(rows, rejected)``: rows ready to append to the feed's table
 and the invalid data lines with their reasons.  The plan is lazy: scan, parse,
 one shuffle for the first-per-key rule and one for the new-row anti-join, which
-share the ``(device_id, Time)`` partitioning.
+share the ``(device_id, Time)`` partitioning.  ``precision`` says how much of the time
+counts as key: ``microsecond``, ``second`` or ``minute``.
 """
 
 from __future__ import annotations
@@ -23,25 +24,25 @@ from heliotel.sources.meter import first_readings
 from heliotel.sources.weather import weather_rows
 
 
-def load_engine_exports(lines: DataFrame, stored: DataFrame | None = None):
-    rows, rejected = engine_rows(lines)
-    return new_rows(rows, stored), rejected
+def load_engine_exports(lines: DataFrame, stored: DataFrame | None = None, precision: str = "second"):
+    rows, rejected = engine_rows(lines, precision)
+    return new_rows(rows, stored, precision=precision), rejected
 
 
-def load_weather_exports(lines: DataFrame, stored: DataFrame | None = None):
-    rows, rejected = weather_rows(lines)
-    return new_rows(rows, stored), rejected
+def load_weather_exports(lines: DataFrame, stored: DataFrame | None = None, precision: str = "second"):
+    rows, rejected = weather_rows(lines, precision)
+    return new_rows(rows, stored, precision=precision), rejected
 
 
-def load_irradiance_exports(lines: DataFrame, stored: DataFrame | None = None):
-    rows, rejected = irradiance_rows(lines)
-    return new_rows(rows.select("device_id", "Time", "Data"), stored), rejected
+def load_irradiance_exports(lines: DataFrame, stored: DataFrame | None = None, precision: str = "second"):
+    rows, rejected = irradiance_rows(lines, precision)
+    return new_rows(rows.select("device_id", "Time", "Data"), stored, precision=precision), rejected
 
 
-def load_daq_exports(lines: DataFrame, stored: DataFrame | None = None):
+def load_daq_exports(lines: DataFrame, stored: DataFrame | None = None, precision: str = "second"):
     """Rows keep their ``daq_table``; ``stored`` (if any) holds ``daq_table, device_id, Time``."""
-    rows, rejected = daq_rows(lines)
-    return new_rows(rows, stored, keys=("daq_table", "device_id", "Time")), rejected
+    rows, rejected = daq_rows(lines, precision)
+    return new_rows(rows, stored, keys=("daq_table", "device_id", "Time"), precision=precision), rejected
 
 
 def load_dish_logs(lines: DataFrame, stored: DataFrame | None = None):

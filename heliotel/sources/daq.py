@@ -50,8 +50,8 @@ def daq_fields_long(lines: DataFrame) -> DataFrame:
                     F.get(F.col("fields"), F.col("position")).alias("field")))
 
 
-def daq_scans(lines: DataFrame) -> DataFrame:
-    """Routed data lines with ``Time`` (whole second), ``time_text`` and eight channels.
+def daq_scans(lines: DataFrame, precision: str = "second") -> DataFrame:
+    """Routed data lines with ``Time`` (cut to the precision), ``time_text`` and eight channels.
 
     ``channels`` is an array of (channel, value) for positions 2 to 9 with
     normalized header names; empty cells are null and other non-numeric cells
@@ -80,13 +80,13 @@ def daq_scans(lines: DataFrame) -> DataFrame:
     allowed = f"(?:{NUMBER_CORE}|)"
     valid = parsed.isNotNull() & F.coalesce(cells.rlike(f"^{allowed}(?:\t{allowed})*$"), F.lit(False))
     return rec.select(*LINE_KEYS, "daq_table", time_text.alias("time_text"),
-                      time_key(parsed).alias("Time"), F.array(*structs).alias("channels"),
+                      time_key(parsed, precision).alias("Time"), F.array(*structs).alias("channels"),
                       reasons.alias("reasons"), valid.alias("valid"))
 
 
-def daq_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def daq_rows(lines: DataFrame, precision: str = "second") -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): first valid scan per (daq_table, device_id, Time) in file order."""
-    return rows_and_rejects(daq_scans(lines), ["daq_table", "device_id", "Time"],
+    return rows_and_rejects(daq_scans(lines, precision), ["daq_table", "device_id", "Time"],
                             ["daq_table", "device_id", "Time", "channels"], F.col("daq_table"))
 def daq_long(rows: DataFrame) -> DataFrame:
     """Stored scans in long form: one row per channel."""

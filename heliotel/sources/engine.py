@@ -78,7 +78,7 @@ def _problems(x):
                    F.when(too_long, F.concat(n, F.lit(":length"))))
 
 
-def engine_readings(lines: DataFrame) -> DataFrame:
+def engine_readings(lines: DataFrame, precision: str = "second") -> DataFrame:
     """Typed readings with validity and reasons, one row per data line.
 
     Fields bind to the stored columns by normalized header name (positions are
@@ -114,7 +114,7 @@ def engine_readings(lines: DataFrame) -> DataFrame:
     valid = (parsed.isNotNull() & all_cells_match(dbl_cells, NUMBER_CORE)
              & all_cells_match(int_cells, INTEGER_CORE) & none_missing(int_arr) & ids_ok)
     rec = rec.select(*LINE_KEYS, "_c", time_text.alias("time_text"),
-                     time_key(parsed).alias("Time"), F.array(*dbl_cells).try_cast("array<double>").alias("_d"),
+                     time_key(parsed, precision).alias("Time"), F.array(*dbl_cells).try_cast("array<double>").alias("_d"),
                      int_arr.alias("_i"), valid.alias("valid"))
     spec = F.arrays_zip(string_array(names).alias("name"), string_array(kinds).alias("kind"),
                         F.col("_c").alias("cell"))
@@ -132,10 +132,10 @@ def engine_readings(lines: DataFrame) -> DataFrame:
     return out.selectExpr(*LINE_KEYS, "time_text", "Time", *values, "reasons", "valid")
 
 
-def engine_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def engine_rows(lines: DataFrame, precision: str = "second") -> tuple[DataFrame, DataFrame]:
     """(rows, rejected) of an engine load over the given lines, before the stored-key check.
 
     ``rows`` keeps, per (device_id, Time), the first valid reading in file order.
     """
-    return rows_and_rejects(engine_readings(engine_export_lines(lines)), ["device_id", "Time"],
+    return rows_and_rejects(engine_readings(engine_export_lines(lines), precision), ["device_id", "Time"],
                             ENGINE_TABLE_COLUMNS, "engine")

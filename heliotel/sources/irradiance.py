@@ -26,8 +26,8 @@ def irradiance_fields(lines: DataFrame) -> DataFrame:
         cell(0).alias("date_text"), cell(1).alias("time_text"), cell(2).alias("data_text"))
 
 
-def irradiance_readings(lines: DataFrame) -> DataFrame:
-    """Parsed readings with reasons: Time (whole second), Data (null when empty)."""
+def irradiance_readings(lines: DataFrame, precision: str = "second") -> DataFrame:
+    """Parsed readings with reasons: Time (cut to the precision), Data (null when empty)."""
     f = irradiance_fields(lines)
     parsed = combine_date_time(F.col("date_text"), F.col("time_text"))
     data = F.col("data_text")
@@ -35,12 +35,12 @@ def irradiance_readings(lines: DataFrame) -> DataFrame:
     bad_data = ~empty & ~is_number(data)
     reasons = sorted_reasons((parsed.isNull(), "Time:type"), (bad_data, "Data:type"))
     return f.select("device_id", "path", "modified_at", "line_no",
-                    time_key(parsed).alias("Time"),
+                    time_key(parsed, precision).alias("Time"),
                     F.when(~empty & is_number(data), data.try_cast("double")).alias("Data"),
                     reasons.alias("reasons"), (parsed.isNotNull() & ~bad_data).alias("valid"))
 
 
-def irradiance_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def irradiance_rows(lines: DataFrame, precision: str = "second") -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): the first valid reading per (device_id, Time) in file order."""
-    return rows_and_rejects(irradiance_readings(lines), ["device_id", "Time"],
+    return rows_and_rejects(irradiance_readings(lines, precision), ["device_id", "Time"],
                             ["device_id", "Time", "Data", "modified_at", "path"], "pyro")

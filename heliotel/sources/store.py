@@ -31,8 +31,9 @@ def read_stored(spark: SparkSession, store: str, name: str, dated: bool = False)
 
 
 def append_table(df: DataFrame, store: str, name: str) -> None:
-    """Appends rows by column name, partitioned by the date of ``Time``."""
-    out = df.withColumn(PARTITION_COLUMN, F.to_date("Time")) if "Time" in df.columns else df
+    """Appends rows by column name, partitioned by their ``date``, which is that of ``Time`` if not given."""
+    dated = "Time" in df.columns and PARTITION_COLUMN not in df.columns
+    out = df.withColumn(PARTITION_COLUMN, F.to_date("Time")) if dated else df
     writer = out.write.mode("append")
     if PARTITION_COLUMN in out.columns:
         writer = writer.partitionBy(PARTITION_COLUMN)
@@ -43,7 +44,9 @@ def append_rejected(rejected: DataFrame, store: str, name: str) -> None:
     """Appends rejected lines (feed, path, line_no, reasons) that the table doesn't hold yet."""
     known = read_stored(rejected.sparkSession, store, name)
     if known is not None:
-        rejected = rejected.join(known.select("path", "line_no"), ["path", "line_no"], "left_anti").select(rejected.columns)
+        # Meter responses are rejected whole, without a line number.
+        known = known.select(F.col("path").alias("_path"), F.col("line_no").alias("_line"))
+        rejected = rejected.join(known, (F.col("path") == F.col("_path")) & F.col("line_no").eqNullSafe(F.col("_line")), "left_anti")
     append_table(rejected, store, name)
 
 

@@ -84,7 +84,7 @@ def weather_fields_long(lines: DataFrame) -> DataFrame:
                     F.get(F.col("fields"), F.col("pos")).alias("field")))
 
 
-def weather_readings(lines: DataFrame) -> DataFrame:
+def weather_readings(lines: DataFrame, precision: str = "second") -> DataFrame:
     """Typed readings with reasons: '---' and empty cells are null, other text must be numeric.
 
     Validity is one pattern over all value cells; per-column reasons are worked
@@ -104,7 +104,7 @@ def weather_readings(lines: DataFrame) -> DataFrame:
     allowed = f"(?:{NUMBER_CORE}|{MISSING_MARKER}|)"
     values_ok = F.coalesce(joined.rlike(f"^{allowed}(?:\t{allowed})*$"), F.lit(False))
     parsed = parse_mixed(F.get(F.col("_c"), F.lit(0)))
-    rec = rec.select(*LINE_KEYS, "_c", time_key(parsed).alias("Time"),
+    rec = rec.select(*LINE_KEYS, "_c", F.get("_c", 0).alias("time_text"), time_key(parsed, precision).alias("Time"),
                      cells.try_cast("array<double>").alias("_v"),
                      (parsed.isNotNull() & values_ok).alias("valid"))
     spec = F.arrays_zip(string_array(WEATHER_COLUMNS).alias("name"),
@@ -115,11 +115,11 @@ def weather_readings(lines: DataFrame) -> DataFrame:
         F.when(F.col("Time").isNull(), F.array(F.lit("Time:type"))).otherwise(F.array().cast("array<string>")),
         F.transform(bad, lambda x: F.concat(x["name"], F.lit(":type")))))
     reasons = F.when(F.col("valid"), F.array().cast("array<string>")).otherwise(detail)
-    out = rec.select(*LINE_KEYS, "Time", "_v", reasons.alias("reasons"), "valid")
-    return out.selectExpr(*LINE_KEYS, "Time", *[f"get(_v, {i}) AS `{n}`" for i, n in enumerate(WEATHER_COLUMNS)],
+    out = rec.select(*LINE_KEYS, "time_text", "Time", "_v", reasons.alias("reasons"), "valid")
+    return out.selectExpr(*LINE_KEYS, "time_text", "Time", *[f"get(_v, {i}) AS `{n}`" for i, n in enumerate(WEATHER_COLUMNS)],
                           "reasons", "valid")
 
 
-def weather_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def weather_rows(lines: DataFrame, precision: str = "second") -> tuple[DataFrame, DataFrame]:
     """(rows, rejected): first valid reading per (device_id, Time) in file order."""
-    return rows_and_rejects(weather_readings(lines), ["device_id", "Time"], WEATHER_TABLE_COLUMNS, "weather")
+    return rows_and_rejects(weather_readings(lines, precision), ["device_id", "Time"], WEATHER_TABLE_COLUMNS, "weather")
