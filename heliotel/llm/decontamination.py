@@ -131,7 +131,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, chars_per_edit: in
 
 def item_blocks(benchmark: DataFrame, chars_per_edit: int, block_chars: int) -> Iterator[Callable[[], PieceFinder]]:
     """For each block of benchmark items, a function that gives a task the finder of its pieces."""
-    items = benchmark.where("trim(text) != ''").select("item_id", "text")
+    items = benchmark.where(F.col("text").rlike(r"(?U)\S")).select("item_id", "text")
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()

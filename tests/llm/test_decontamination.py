@@ -47,3 +47,9 @@ def test_finds_exactly_the_texts_within_budget(spark):
     kept = {r.doc_id for r in without_benchmark(docs, benchmark).collect()}
     assert kept == {i for i, _ in rows} - {i for i, _ in expected}
     assert benchmark_passages(docs.limit(0), benchmark).count() == benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_of_white_space_match_nothing(spark):
+    docs = spark.createDataFrame([(1, "a text with\u00a0spaces"), (2, "one\ttab\n")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(["\n", "\t", " \r\n ", "\x0b\x0c", "\u00a0"])), "item_id bigint, text string")
+    assert without_benchmark(docs, benchmark).count() == 2 and benchmark_passages(docs, benchmark).count() == 0
