@@ -1,7 +1,7 @@
 """Finds licence notices in documents by how well known wordings help to compress them.
 
 Text around a licence word is compressed alone, and with each known notice as dictionary.
-The notices that save most are then compared with the text word by word.
+Each notice is also compared with the text word by word, which decides; the bytes saved are reported.
 """
 
 from __future__ import annotations
@@ -34,11 +34,70 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+                 "General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met: 1. Redistributions of source code must retain the above "
+                     "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form "
+                     "must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                     "documentation and/or other materials provided with the distribution. "
+                     "This software is provided by the copyright holders and contributors"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met: 1. Redistributions of source code must retain the above "
+                     "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form "
+                     "must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+                     "documentation and/or other materials provided with the distribution. "
+                     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
-CUE = re.compile(r"licen[cs]e|copyright|permission is|redistribut|free software", re.IGNORECASE)
-MARGIN, RANKED, MIN_AGREED = 240, 4, 0.8
+CUE = re.compile(r"licen[cs]e|copyright|permission is|redistribut|free software|permission to use|public domain|as-is", re.IGNORECASE)
+MARGIN, MIN_AGREED = 240, 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+# Words that tell one licence from another of much the same wording.
+NAMES = re.compile(r"mit|apache|gnu|lesser|affero|mozilla|eclipse|boost|isc|cc|commons|attribution.*|(?:by-)?(?:nc|sa|nd)(?:-(?:sa|nd))?"
+                   r"|non-?commercial|share-?alike|no-?deriv.*")
+VERSION = re.compile(r"v?([0-9]+(?:\.[0-9]+)*)")
+
+
+def identity(words: list[str]) -> set[str]:
+    """The names and versions of licences among the words; 3 and 3.0 are the same version."""
+    found = set()
+    for before, word in zip(["", *words], words):
+        version = VERSION.fullmatch(word)
+        if version and ("." in word or before in ("version", "v")):
+            found.add(version[1].removesuffix(".0"))
+        elif NAMES.fullmatch(word) or (before, word) == ("gnu", "library"):
+            found.add(word)
+    return found
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
@@ -68,14 +127,14 @@ class NoticeFinder:
         for start, end in candidate_blocks(text):
             block = text[start:end].encode()
             plain = len(self.alone.compress(block))
-            saved = sorted(((plain - len(c.compress(block)), i) for i, (_, _, c) in enumerate(self.notices)), reverse=True)
             places = list(WORD.finditer(text, start, end))
             words = [m[0].lower() for m in places]
             taken: set[int] = set()
             confirmed = []
-            for gain, i in saved[:RANKED]:
-                name, wording, _ = self.notices[i]
-                confirmed += [(agreed, gain, name, at, differing) for agreed, at, differing in aligned(wording, words)]
+            for name, wording, compressor in self.notices:
+                if matches := list(aligned(wording, words)):
+                    gain = plain - len(compressor.compress(block))
+                    confirmed += [(agreed, gain, name, at, differing) for agreed, at, differing in matches]
             for agreed, gain, name, (a, b), differing in sorted(confirmed, key=lambda c: (-c[0] * (c[3][1] - c[3][0]), c[2], c[3])):
                 if taken.isdisjoint(range(a, b)):
                     taken.update(range(a, b))
@@ -84,16 +143,17 @@ class NoticeFinder:
 
 def aligned(wording: list[str], words: list[str]) -> Iterator[tuple[float, tuple[int, int], list[str]]]:
     """Where words follow a wording closely: share of it found, first and last word, and what differs."""
-    at = 0
-    while at < len(words):
-        # Start from the longest run of words that both have.
-        matcher = SequenceMatcher(None, wording, words[at:], autojunk=False)
-        run = matcher.find_longest_match()
+    open_parts = [(0, len(words))]
+    while open_parts:
+        begin, end = open_parts.pop()
+        # Start from the longest run of words that both have; what stands before and after it is searched in turn.
+        run = SequenceMatcher(None, wording, words[begin:end], autojunk=False).find_longest_match()
         if run.size < max(2, len(wording) // 5):
-            return
-        lo = max(0, run.b - run.a - 3)
-        hi = min(len(words) - at, run.b - run.a + len(wording) + 3)
-        part = words[at + lo:at + hi]
+            continue
+        at = begin + run.b
+        open_parts += [(begin, at), (at + run.size, end)]
+        lo = max(begin, at - run.a - 3)
+        part = words[lo:min(end, at - run.a + len(wording) + 3)]
         blocks = [b for b in SequenceMatcher(None, wording, part, autojunk=False).get_matching_blocks() if b.size]
         first, last = blocks[0].b, blocks[-1].b + blocks[-1].size
         agreed = sum(b.size for b in blocks) / len(wording)
@@ -101,9 +161,9 @@ def aligned(wording: list[str], words: list[str]) -> Iterator[tuple[float, tuple
         known = {i for b in blocks for i in range(b.a, b.a + b.size)}
         differing = [f"-{w}" for i, w in enumerate(wording) if i not in known] + \
                     [f"+{part[i]}" for i in range(first, last) if i not in found]
-        if agreed >= MIN_AGREED and len(differing) <= (1 - MIN_AGREED) * 2 * len(wording):
-            yield agreed, (at + lo + first, at + lo + last), differing
-        at += run.b + run.size
+        if agreed >= MIN_AGREED and len(differing) <= (1 - MIN_AGREED) * 2 * len(wording) \
+                and identity(part[first:last]) == identity(wording):
+            yield agreed, (lo + first, lo + last), differing
 
 
 def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:

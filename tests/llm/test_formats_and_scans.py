@@ -55,3 +55,16 @@ def test_notices_and_their_differences(spark):
     assert found[54][0].differences == "-except +unless"
     assert dict(rows)[1][found[1][0].start:found[1][0].end] == NOTICES[1][1]
     assert licence_notices(docs.limit(0)).count() == 0
+
+
+def test_each_notice_of_a_list(spark):
+    """Notices that stand close together, in any order, and a slightly changed one before an exact one."""
+    changed = NOTICES[3][1].replace("except", "unless")
+    rows = [(1, "\n".join(w for _, w in NOTICES)), (2, "\n".join(w for _, w in reversed(NOTICES))), (3, f"{changed}\n{NOTICES[3][1]}"),
+            (4, "This work is licensed under the GNU General Public License, version 1."),
+            (5, NOTICES[5][1].replace("version 3", "version 2"))]
+    found = {}
+    for r in licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id", "start").collect():
+        found.setdefault(r.doc_id, []).append(r.licence)
+    names = [name for name, _ in NOTICES]
+    assert found == {1: names, 2: names[::-1], 3: ["Apache-2.0"] * 2, 5: ["GPL-2.0"]}
