@@ -17,16 +17,18 @@ def date_bounds(batch: DataFrame, time: str = "Time", by: list[str] | None = Non
     return batch.groupBy(*(by or [])).agg(*aggs)
 
 
-def stored_keys(stored: DataFrame, first_date: dt.date | None = None,
-                last_date: dt.date | None = None, keys=("device_id",), precision: str = "second") -> DataFrame:
+def stored_keys(stored: DataFrame, first_date: dt.date | None = None, last_date: dt.date | None = None,
+                keys=("device_id",), precision: str = "second", dates: list[dt.date] | None = None) -> DataFrame:
     """Distinct ``(keys, Time cut to the precision)`` of a stored table within a date range.
 
     The range is applied to the raw ``Time`` so it reaches the Parquet scan as a pushed
     filter, and to the partition column ``date`` where the table has it, so that
-    other dates aren't even listed.
+    other dates aren't even listed.  With ``dates`` only those of the range are read.
     """
     df = stored
-    if "date" in stored.columns:
+    if "date" in stored.columns and dates is not None:
+        df = df.filter(F.col("date").isin(dates))
+    elif "date" in stored.columns:
         if first_date is not None:
             df = df.filter(F.col("date") >= F.lit(first_date))
         if last_date is not None:
@@ -46,24 +48,32 @@ def batch_range(batch: DataFrame, time: str = "Time") -> tuple[dt.date | None, d
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
+def batch_dates(batch: DataFrame, time: str = "Time") -> list[dt.date]:
+    """The dates that a batch touches, in order; few, however many rows it has."""
+    return sorted(r[0] for r in batch.select(F.to_date(time)).distinct().collect() if r[0])
+
+
 def new_rows(batch: DataFrame, stored: DataFrame | list[DataFrame | None] | None, keys=("device_id", "Time"),
-             prune: bool = True, date_range: tuple | None = None, precision: str = "second") -> DataFrame:
+             prune: bool = True, dates: list[dt.date] | None = None, precision: str = "second") -> DataFrame:
     """Rows of ``batch`` whose key is absent from ``stored`` (times compared at the given precision).
 
     Stored rows always win and are never compared by value; old unseen keys are
     accepted; a missing store makes every row new.  With ``prune`` the stored side
-    is limited to the batch's date range before the anti-join.  Several stored
+    is limited to the batch's dates before the anti-join: a table partitioned by date to exactly
+    those, others to their range, so one reading with a wrong year doesn't open all history.  Several stored
     tables may be given, each with its own partitioning.
     """
     tables = [t for t in (stored if isinstance(stored, list) else [stored]) if t is not None]
     if not tables:
         return batch
-    lo, hi = (date_range or batch_range(batch)) if prune else (None, None)
-    if prune and lo is None:
-        return batch
+    if prune:
+        dates = batch_dates(batch) if dates is None else dates
+        if not dates:
+            return batch
+    lo, hi = (dates[0], dates[-1]) if prune else (None, None)
     others = [k for k in keys if k != "Time"]
     for table in tables:
-        batch = batch.join(stored_keys(table, lo, hi, keys=others, precision=precision), list(keys), "left_anti")
+        batch = batch.join(stored_keys(table, lo, hi, keys=others, precision=precision, dates=dates if prune else None), list(keys), "left_anti")
     return batch
 
 

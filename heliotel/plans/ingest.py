@@ -17,7 +17,7 @@ from heliotel.functions.text import normalize_header, split_dish_fields
 from heliotel.functions.times import (combine_date_time, format_iso, format_spaced,
                                       instant_to_utc_wall, local_to_utc_wall, ntz_literal,
                                       parse_day_first, parse_log_time, parse_mixed, time_key)
-from heliotel.operators.incremental import (batch_range, date_bounds, latest_row, merge_new,
+from heliotel.operators.incremental import (batch_dates, batch_range, date_bounds, latest_row, merge_new,
                                             new_rows, stored_keys)
 from heliotel.plans import feeds
 from heliotel.session import work_folder
@@ -284,7 +284,7 @@ def _materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, readings: DataFrame, stored: DataFrame | list | None, feed: str,
-          columns: list[str], label, store: str, keys=("device_id", "Time")) -> DataFrame:
+          columns: list[str], label, store: str, keys=("device_id", "Time"), precision: str = "second") -> DataFrame:
     """Parses once, appends the rejected lines, and returns the new rows, frozen.
 
     The parsed lines are written once to the shared work folder, so rows,
@@ -297,35 +297,38 @@ def _load(spark: SparkSession, readings: DataFrame, stored: DataFrame | list | N
     parsed = _materialize(spark, readings, f"{feed}-parsed")
     rows, rejected = rows_and_rejects(parsed, list(keys), columns, label)
     append_rejected(rejected, store, f"{feed}_rejected")
-    span = batch_range(parsed.filter("valid"))
-    return _materialize(spark, new_rows(rows, stored, keys=keys, date_range=span), f"{feed}-batch")
+    dates = batch_dates(parsed.filter("valid"))
+    return _materialize(spark, new_rows(rows, stored, keys=keys, dates=dates, precision=precision), f"{feed}-batch")
 
 
-def load_engine_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def load_engine_exports(spark: SparkSession, folder: str, store: str | None = None,
+                        precision: str = "second") -> DataFrame:
     """Loads every engine export into the engine table of ``store``; returns the rows appended.
 
     Reloading the same files appends nothing: rows are checked against the
     stored keys.  Invalid lines go to the ``engine_rejected`` quarantine table.
     """
     store = store or work_folder(spark, "store")
-    readings = engine.engine_readings(engine.engine_export_lines(_t(spark, folder, "engine_lines")))
+    readings = engine.engine_readings(engine.engine_export_lines(_t(spark, folder, "engine_lines")), precision)
     batch = _load(spark, readings, read_stored(spark, store, "engine", dated=True), "engine",
-                  engine.ENGINE_TABLE_COLUMNS, "engine", store)
+                  engine.ENGINE_TABLE_COLUMNS, "engine", store, precision=precision)
     append_table(batch, store, "engine")
     return batch
 
 
-def load_weather_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def load_weather_exports(spark: SparkSession, folder: str, store: str | None = None,
+                         precision: str = "second") -> DataFrame:
     """Loads weather exports into the weather table; returns the rows appended."""
     store = store or work_folder(spark, "store")
-    readings = weather.weather_readings(_t(spark, folder, "weather_lines"))
+    readings = weather.weather_readings(_t(spark, folder, "weather_lines"), precision)
     batch = _load(spark, readings, read_stored(spark, store, "weather", dated=True), "weather",
-                  weather.WEATHER_TABLE_COLUMNS, "weather", store)
+                  weather.WEATHER_TABLE_COLUMNS, "weather", store, precision=precision)
     append_table(batch, store, "weather")
     return batch
 
 
-def load_irradiance_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def load_irradiance_exports(spark: SparkSession, folder: str, store: str | None = None,
+                            precision: str = "second") -> DataFrame:
     """Appends the unseen landed pyranometer readings to a copy of the stored history.
 
     The given ``irradiance_store`` is never modified: the new rows are written
@@ -333,20 +336,21 @@ def load_irradiance_exports(spark: SparkSession, folder: str, store: str | None
     """
     store = store or work_folder(spark, "store")
     history = [_t(spark, folder, "irradiance_store"), read_stored(spark, store, "pyro", dated=True)]
-    readings = irradiance.irradiance_readings(_t(spark, folder, "irradiance_lines"))
-    batch = _load(spark, readings, history, "pyro", ["device_id", "Time", "Data"], "pyro", store)
+    readings = irradiance.irradiance_readings(_t(spark, folder, "irradiance_lines"), precision)
+    batch = _load(spark, readings, history, "pyro", ["device_id", "Time", "Data"], "pyro", store, precision=precision)
     append_table(batch, store, "pyro")
     return batch
 
 
-def load_daq_exports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def load_daq_exports(spark: SparkSession, folder: str, store: str | None = None,
+                     precision: str = "second") -> DataFrame:
     """Loads logger exports into the daq1, daq2 and daq3 tables; returns stored readings in long form."""
     store = store or work_folder(spark, "store")
     tables = {t: read_stored(spark, store, t, dated=True) for t in daq.DAQ_CHANNELS}
     stored = [k.select(F.lit(t).alias("daq_table"), "device_id", "Time", "date") for t, k in tables.items() if k is not None]
-    readings = daq.daq_scans(_t(spark, folder, "daq_lines"))
+    readings = daq.daq_scans(_t(spark, folder, "daq_lines"), precision)
     batch = _load(spark, readings, stored, "daq", ["daq_table", "device_id", "Time", "channels"],
-                  F.col("daq_table"), store, keys=("daq_table", "device_id", "Time"))
+                  F.col("daq_table"), store, keys=("daq_table", "device_id", "Time"), precision=precision)
     for table in daq.DAQ_CHANNELS:
         append_table(daq.daq_wide(batch, table), store, table)
     return daq.daq_long(batch)
@@ -376,7 +380,8 @@ def rejected_lines_report(spark: SparkSession, folder: str, store: str | None =
     for p in parts[1:]:
         out = out.unionByName(p)
     append_rejected(out, store, "quarantine")
-    return read_stored(spark, store, "quarantine")
+    held = read_stored(spark, store, "quarantine")
+    return out.drop("date") if held is None else held
 
 
 def load_all_feeds(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

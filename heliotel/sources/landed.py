@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotel.functions.text import decode_line, is_blank
+from heliotel.functions.times import instant_to_utc_wall
 
 LINE_KEYS = ["device_id", "path", "modified_at", "line_no"]
 # Order in which landed lines are loaded: arrival, then file name, then line.
@@ -82,34 +83,35 @@ def first_in_file_order(df: DataFrame, keys: list[str], order: list[str] | None
 
 def rows_and_rejects(readings: DataFrame, keys: list[str], columns: list[str],
                      feed: str | Column) -> tuple[DataFrame, DataFrame]:
-    """Splits parsed readings into the first valid row per key and the rejected lines."""
+    """Splits parsed readings into the first valid row per key and the rejected lines, with their date of arrival."""
     label = F.lit(feed) if isinstance(feed, str) else feed
     rows = first_in_file_order(readings.filter("valid"), keys).select(*columns)
-    rejected = readings.filter(~F.col("valid")).select(label.alias("feed"), "path", "line_no", "reasons")
+    rejected = readings.filter(~F.col("valid")).select(
+        label.alias("feed"), "path", "line_no", "reasons", F.to_date(instant_to_utc_wall(F.col("modified_at"))).alias("date"))
     return rows, rejected
 
 
+def landed_lines(files: DataFrame) -> DataFrame:
+    """The lines of raw files (device_id, path, modified_at, content) as a line table; other columns are kept.
+
+    Files are split on LF and numbered from 1; a trailing CR stays on its line and the empty
+    piece after a final LF is dropped.  Each file must fit in one task, which suits daily
+    instrument exports.
+    """
+    pieces = F.split(F.col("content").cast("string"), "\n", -1)
+    pieces = F.when(F.get(pieces, F.size(pieces) - 1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return (files.withColumn("_lines", pieces).drop("content").select("*", F.posexplode("_lines").alias("_i", "line"))
+            .withColumn("line_no", (F.col("_i") + 1).cast("int")).drop("_i", "_lines"))
+
+
 def read_landed_files(spark, pattern: str, device_pattern: str = r"/([^/]+)/[^/]+$",
                       binary: bool = False):
     """Landed export files on disk as a line table: device_id, path, modified_at, line_no, line.
 
-    Each file is read whole (``binaryFile``), split on LF and numbered from 1;
-    a trailing CR stays on its line and the empty piece after a final LF is
-    dropped.  Bytes are kept as they are, so a Latin-1 header decodes exactly
-    as it would from the landed line tables.  ``device_pattern`` extracts the
-    device folder from the path.  Each file must fit in one task, which suits
-    daily instrument exports.
+    ``device_pattern`` extracts the device folder from the path.
     """
-    from pyspark.sql import functions as F
-
-    files = spark.read.format("binaryFile").load(pattern)
-    text = F.col("content").cast("string")
-    lines = files.select(
-        F.col("path"), F.col("modificationTime").alias("modified_at"),
-        F.regexp_extract(F.col("path"), device_pattern, 1).alias("device_id"),
-        F.size(F.split(text, "\n", -1)).alias("_n"),
-        F.posexplode(F.split(text, "\n", -1)).alias("_i", "_line"))
-    lines = lines.filter(~((F.col("_i") == F.col("_n") - 1) & (F.col("_line") == "")))
-    line = F.col("_line").cast("binary") if binary else F.col("_line")
-    return lines.select("device_id", F.regexp_replace("path", "^file:", "").alias("path"), "modified_at",
-                        (F.col("_i") + 1).cast("int").alias("line_no"), line.alias("line"))
+    files = spark.read.format("binaryFile").load(pattern).select(
+        F.regexp_extract("path", device_pattern, 1).alias("device_id"), F.regexp_replace("path", "^file:", "").alias("path"),
+        F.col("modificationTime").alias("modified_at"), "content")
+    lines = landed_lines(files)
+    return lines.select(*LINE_KEYS, F.col("line").cast("binary").alias("line") if binary else "line")

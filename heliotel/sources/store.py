@@ -1,53 +1,94 @@
 """The stored time-series tables: Parquet folders, one per table, appended by loads.
 
-Stored tables are partitioned by ``date`` of ``Time`` so a new-row check reads
-only the dates a batch touches.  Appends are by column name.
+What a load writes belongs to a batch.  Readers only see batches that have been published,
+so the rows of one batch appear in all its tables at once, and what a stopped run left
+behind never shows.  Within a batch, tables are partitioned by ``date`` of ``Time``, so
+a new-row check reads only the dates it needs.  Appends are by column name.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 PARTITION_COLUMN = "date"
+# Holds an empty file for each published batch.
+PUBLISHED = "_published"
 
 
 def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
+def _place(spark: SparkSession, path: str):
+    """A path and the file system that it lies on."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def new_batch() -> str:
+    return f"b{uuid.uuid4().hex[:16]}"
+
+
+def publish(spark: SparkSession, store: str, batch: str) -> None:
+    """Makes the rows of a batch visible in all tables, in one step."""
+    path, system = _place(spark, f"{table_path(store, PUBLISHED)}/{batch}")
+    system.create(path, False).close()
+
+
+def published(spark: SparkSession, store: str) -> list[str]:
+    path, system = _place(spark, table_path(store, PUBLISHED))
+    return [f.getPath().getName() for f in system.listStatus(path)] if system.exists(path) else []
+
+
 def read_stored(spark: SparkSession, store: str, name: str, dated: bool = False) -> DataFrame | None:
-    """The stored table, or None when it has never been written (a missing table is empty).
+    """The published rows of a table, or None when it has never been written (a missing table is empty).
 
     With ``dated`` it keeps its partition column, by which a new-row check leaves out
     the dates that a batch doesn't touch.
     """
+    # Batches are listed before files, so a batch published meanwhile is left out whole.
+    batches = published(spark, store)
     try:
         df = spark.read.parquet(table_path(store, name))
     except AnalysisException:
         return None
+    df = df.where(F.col("batch").isin(batches)).drop("batch")
     return df if dated else df.drop(PARTITION_COLUMN)
 
 
-def append_table(df: DataFrame, store: str, name: str) -> None:
-    """Appends rows by column name, partitioned by their ``date``, which is that of ``Time`` if not given."""
+def append_table(df: DataFrame, store: str, name: str, batch: str | None = None) -> None:
+    """Appends rows by column name, partitioned by their ``date``, which is that of ``Time`` if not given.
+
+    Without a ``batch`` to publish later they are visible at once.
+    """
     dated = "Time" in df.columns and PARTITION_COLUMN not in df.columns
     out = df.withColumn(PARTITION_COLUMN, F.to_date("Time")) if dated else df
     writer = out.write.mode("append")
     if PARTITION_COLUMN in out.columns:
         writer = writer.partitionBy(PARTITION_COLUMN)
-    writer.parquet(table_path(store, name))
+    own = batch or new_batch()
+    writer.parquet(f"{table_path(store, name)}/batch={own}")
+    if not batch:
+        publish(df.sparkSession, store, own)
+
 
+def append_rejected(rejected: DataFrame, store: str, name: str, batch: str | None = None) -> None:
+    """Appends rejected lines (feed, path, line_no, reasons) that the table doesn't hold yet.
 
-def append_rejected(rejected: DataFrame, store: str, name: str) -> None:
-    """Appends rejected lines (feed, path, line_no, reasons) that the table doesn't hold yet."""
-    known = read_stored(rejected.sparkSession, store, name)
+    With a ``date`` of arrival they are only compared with lines that arrived on the same dates.
+    """
+    known = read_stored(rejected.sparkSession, store, name, dated=True)
     if known is not None:
+        if PARTITION_COLUMN in rejected.columns and PARTITION_COLUMN in known.columns:
+            known = known.where(F.col(PARTITION_COLUMN).isin([r[0] for r in rejected.select(PARTITION_COLUMN).distinct().collect()]))
         # Meter responses are rejected whole, without a line number.
         known = known.select(F.col("path").alias("_path"), F.col("line_no").alias("_line"))
         rejected = rejected.join(known, (F.col("path") == F.col("_path")) & F.col("line_no").eqNullSafe(F.col("_line")), "left_anti")
-    append_table(rejected, store, name)
+    append_table(rejected, store, name, batch)
 
 
 def write_clean_csv(df: DataFrame, folder: str, by: str = "device_id") -> None:

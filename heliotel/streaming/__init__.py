@@ -11,15 +11,17 @@ progress in a checkpoint, so a stopped job resumes where it left off.
 * Commanded state, encoder angles and stalled runs keep keyed state per device
   (and axis) with ``applyInPandasWithState``; the pandas work per group is
   vectorized.
-* Link outages use an event-time watermark and ``session_window`` whose gap is
-  the device's link timeout.
+* Link outages are reported by a clock over all devices and worked out by device and day
+  from stored heartbeats, so late ones change what was reported instead of being lost.
+* A watched drop folder loads raw files of all feeds, publishing each micro-batch in all tables at once.
 """
 
 from heliotel.streaming.feeds import (stream_board_telemetry, stream_file_feed,
-                                      stream_meter_deltas)
+                                      stream_meter_deltas, watch_drop_folder)
+from heliotel.streaming.outages import stored_outages, stream_heartbeat_outages
 from heliotel.streaming.stateful import (stream_command_state, stream_encoder_positions,
-                                         stream_heartbeat_outages, stream_stalled_moves)
+                                         stream_stalled_moves)
 
 __all__ = ["stream_board_telemetry", "stream_file_feed", "stream_meter_deltas",
            "stream_command_state", "stream_encoder_positions", "stream_heartbeat_outages",
-           "stream_stalled_moves"]
+           "stream_stalled_moves", "stored_outages", "watch_drop_folder"]

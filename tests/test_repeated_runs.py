@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -10,14 +11,16 @@ from heliotel.operators.incremental import new_rows
 from heliotel.plans import ingest, tracker
 from heliotel.sources.board import telemetry_records
 from heliotel.sources.store import append_table, read_stored
-from heliotel.streaming import stream_heartbeat_outages, stream_stalled_moves
+from heliotel.streaming import stored_outages, stream_heartbeat_outages, stream_stalled_moves
 from pyspark.sql import functions as F
 
 T = dt.datetime
 
 
 def _contents(spark, store):
-    return {name: spark.read.parquet(os.path.join(store, name)).count() for name in sorted(os.listdir(store)) if name != "dish_logs"}
+    tables = {name: read_stored(spark, store, name) for name in sorted(os.listdir(store))
+              if name != "dish_logs" and not name.startswith("_")}
+    return {name: 0 if table is None else table.count() for name, table in tables.items()}
 
 
 def test_loads_of_all_feeds_repeat_without_effect(spark, data_dir, scratch):
@@ -49,7 +52,8 @@ def test_new_row_check_reads_only_the_dates_of_the_batch(spark, scratch):
     batch = history.where("Data between 10 and 12").withColumn("Time", F.expr("Time + interval 1 hour"))
     found = new_rows(batch, read_stored(spark, scratch, "pyro", dated=True))
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date#" in plan and "(date#" in plan.split("PartitionFilters: [isnotnull(date#")[1][:80]
+    filters = re.search(r"PartitionFilters: (.*), PushedFilters", plan)[1]
+    assert all(f"2024-01-{day}" in filters for day in (10, 11, 12)) and "2024-01-13" not in filters
     assert found.count() == 3
 
 
@@ -75,9 +79,41 @@ def test_outages_of_late_devices(spark, late_files):
     devices = spark.createDataFrame([("a", "wifi"), ("b", "serial")], "device_id string, link string").withColumn("kind", F.lit("tracker"))
     source, sink, checkpoint = late_files(commands)
     _run(stream_heartbeat_outages(spark, source, devices, sink, checkpoint, max_files=1))
-    want = tracker.outages(commands, devices).where("next_heartbeat is not null").select("device_id", "last_heartbeat", "outage_start")
-    assert sorted(map(tuple, spark.read.parquet(sink).collect())) == sorted(map(tuple, want.collect()))
-    assert want.count() == 2
+    want = [tuple(r)[:3] for r in tracker.outages(commands, devices).where("next_heartbeat is not null").collect()]
+    # The other device's clock has long passed the end of b, which is silent since then.
+    last = max(t for d, t, *_ in beats if d == "b")
+    assert sorted(map(tuple, stored_outages(spark, sink).collect())) == sorted([*want, ("b", last, last + dt.timedelta(seconds=45))])
+    assert len(want) == 2
+
+
+def test_unordered_heartbeats_in_one_large_file_equal_the_batch_query(spark, scratch):
+    beats = [("a", T(2024, 1, 1) + dt.timedelta(seconds=7 * i + 60 * (i // 3000)), i, " 4,q") for i in range(30_000)]
+    commands = spark.createDataFrame(beats, "device_id string, Time timestamp_ntz, line_no bigint, command string")
+    devices = spark.createDataFrame([("a", "wifi")], "device_id string, link string")
+    source, sink, checkpoint = (os.path.join(scratch, n) for n in ("source", "sink", "checkpoint"))
+    commands.orderBy(F.xxhash64("line_no")).coalesce(1).write.parquet(source)
+    _run(stream_heartbeat_outages(spark, source, devices, sink, checkpoint))
+    want = tracker.outages(commands, devices).select("device_id", "last_heartbeat", "outage_start").collect()
+    assert sorted(map(tuple, stored_outages(spark, sink).collect())) == sorted(map(tuple, want)) and len(want) == 9
+
+
+def test_silent_trackers_are_reported_and_late_heartbeats_withdraw_it(spark, scratch):
+    """Made-up heartbeats: b falls silent; then some of its heartbeats turn up late, and later on it comes back."""
+    source, sink, checkpoint = (os.path.join(scratch, n) for n in ("source", "sink", "checkpoint"))
+    devices = spark.createDataFrame([("a", "wifi")], "device_id string, link string")
+    at = lambda s: T(2024, 1, 1, 23, 50) + dt.timedelta(seconds=s)
+
+    def after(*beats):
+        rows = [(d, at(s), s, "4,q") for d, times in beats for s in times]
+        spark.createDataFrame(rows, "device_id string, Time timestamp_ntz, line_no bigint, command string").coalesce(1).write.mode("append").parquet(source)
+        _run(stream_heartbeat_outages(spark, source, devices, sink, checkpoint))
+        return sorted((r.device_id, (r.last_heartbeat - at(0)).seconds) for r in stored_outages(spark, sink).collect())
+
+    assert after(("a", range(0, 300, 5)), ("b", range(0, 100, 5))) == [("b", 95)]
+    assert after(("a", range(300, 1200, 5))) == [("b", 95)]
+    assert after(("b", range(100, 200, 5))) == [("b", 195)]
+    assert after(("b", range(900, 1195, 5))) == [("b", 195)]
+    assert after(("b", range(200, 900, 20))) == []
 
 
 def test_stalled_moves_of_late_devices(spark, late_files):
