@@ -55,7 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents in a folder of tables."""
+    """Applies all stages to the documents in a folder of tables.
+
+    Null and empty texts go with the first stage.  Rows that repeat a doc_id are one document: they stay or go together.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

@@ -62,12 +62,15 @@ def csv_fields(line: Column) -> Column:
     """Fields of one CSV record with double-quote quoting, quotes removed.
 
     Splits on commas outside quotes, so a quoted time such as
-    ``"Sunday, May 5, 2024 8:10 PM MST"`` stays one field.
+    ``"Sunday, May 5, 2024 8:10 PM MST"`` stays one field.  Lines quoted in their first field
+    only, as stations write them, are split in one pass.
     """
+    first_quoted = r'^"([^"]*)",([^"]*)$'
+    plain = F.concat(F.array(F.regexp_extract(line, first_quoted, 1)), F.split(F.regexp_extract(line, first_quoted, 2), ",", -1))
     raw = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    return F.transform(
+    return F.when(line.rlike(first_quoted), plain).otherwise(F.transform(
         raw, lambda f: F.regexp_replace(F.regexp_replace(f, r'^"(.*)"$', "$1"), '""', '"')
-    )
+    ))
 
 
 def normalize_header(name: Column) -> Column:
