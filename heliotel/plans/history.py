@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotel.functions.times import local_to_utc_wall, utc_wall_to_epoch_micros
+from heliotel.functions.times import local_to_utc_wall, seconds_between, utc_wall_to_epoch_micros
+from heliotel.functions.tracker import mode_of_letter
 from heliotel.operators.sequences import day_chunk, neighbour_value, running_last
 from heliotel.plans import feeds, ingest, meters
 from heliotel.plans.tracker import command_states, outages, with_errors
 from heliotel.sources import daq, engine, irradiance, weather
 from heliotel.sources.board import telemetry_records
+from heliotel.sources.commands import decode_commands
 from heliotel.sources.landed import FILE_ORDER
 from heliotel.sources.tables import read_table
 
@@ -139,3 +141,39 @@ def revised_readings(spark: SparkSession, folder: str) -> DataFrame:
           for table, names in daq.DAQ_CHANNELS.items()),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- tracking lost to outages
+
+def lost_tracking(commands: DataFrame, records: DataFrame, devices: DataFrame) -> DataFrame:
+    """Times in which a tracker stood idle because its link had failed while it was told to track.
+
+    A controller stops at the start of an outage and waits for its next menu command, even if the link returns
+    before.  Each command to track can so be ended by one outage at most.
+    """
+    order = ["Time", "line_no"]
+    menus = decode_commands(commands).where("valid and kind = 'menu'").select("device_id", "Time", "line_no", "letter").withColumns(
+        {"day": day_chunk("Time"), "own": F.struct("Time", "letter")})
+    menus = neighbour_value(menus, ["device_id"], "day", order, "own", "next", "next")
+    failed = outages(commands, devices).select(
+        "device_id", F.col("outage_start").alias("Time"), F.lit(2**63 - 1).alias("line_no"), F.lit(None).alias("menu"))
+    events = menus.select("device_id", "Time", "line_no", F.struct("Time", "line_no", "letter", "next").alias("menu")).unionByName(failed)
+    events = running_last(events.withColumn("day", day_chunk("Time")), ["device_id"], "day", order, {"latest": "menu"})
+    stops = (events.where("menu is null and latest.letter = 't'").groupBy("device_id", "latest.Time", "latest.line_no")
+             .agg(F.min(events["Time"]).alias("stopped_at"), F.first("latest.next").alias("next"))
+             .join(commands.groupBy("device_id").agg(F.max("Time").alias("last")), "device_id")
+             .select("device_id", "stopped_at", F.col("next.Time").alias("next_command_at"), mode_of_letter(F.col("next.letter")).alias("next_mode"),
+                     F.coalesce("next.Time", "last").alias("end")))
+    # Records meet the stops of their own day, so a busy tracker is spread over many tasks.
+    days = stops.select("device_id", "stopped_at", "end", F.explode(F.sequence(F.to_date("stopped_at"), F.to_date("end"))).alias("day"))
+    sent = (records.select("device_id", "Time", day_chunk("Time").alias("day")).join(days, ["device_id", "day"])
+            .where("Time >= stopped_at and Time < end").groupBy("device_id", "stopped_at").agg(F.count("*").alias("records")))
+    return stops.join(sent, ["device_id", "stopped_at"], "left").select(
+        "device_id", "stopped_at", "next_command_at", "next_mode", seconds_between(F.col("stopped_at"), F.col("end")).cast("double").alias("lost_s"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
+
+
+def tracking_lost_to_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """How long trackers stood idle after link outages, until they were commanded again."""
+    t = lambda name: read_table(spark, folder, name)
+    return lost_tracking(t("tracker_commands"), telemetry_records(t("board_messages")), t("devices"))
