@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliotel.functions.times import local_to_utc_wall, seconds_between, utc_wall_to_epoch_micros
 from heliotel.functions.tracker import mode_of_letter
 from heliotel.operators.sequences import day_chunk, neighbour_value, running_last
 from heliotel.plans import feeds, ingest, meters
+from heliotel.plans.keys import weather_by_utc
 from heliotel.plans.tracker import command_states, outages, with_errors
 from heliotel.sources import daq, engine, irradiance, weather
 from heliotel.sources.board import telemetry_records
@@ -177,3 +178,38 @@ def tracking_lost_to_outages(spark: SparkSession, folder: str) -> DataFrame:
     """How long trackers stood idle after link outages, until they were commanded again."""
     t = lambda name: read_table(spark, folder, name)
     return lost_tracking(t("tracker_commands"), telemetry_records(t("board_messages")), t("devices"))
+
+
+# ---------------------------------------------------------------- missing weather readings
+
+SLOT_S, DAY_SLOTS, EXPORT_STARTS = 300, 288, 48
+
+
+def reexport_plan(readings: DataFrame) -> DataFrame:
+    """The fewest daily exports that cover every missing 5-minute slot of each station (device_id, utc).
+
+    An export of run date D covers the two days that start at 04:00 UTC of the day before D.  So of each row of
+    consecutive such days with gaps, every other one is the first of an export.
+    """
+    slot = F.floor(utc_wall_to_epoch_micros(F.col("utc")) / (SLOT_S * 1_000_000))
+    slots = readings.select("device_id", slot.alias("slot")).distinct().withColumn("day", F.floor((F.col("slot") - EXPORT_STARTS) / DAY_SLOTS))
+    held = slots.groupBy("device_id", "day").agg(F.count("*").alias("held"), F.min("slot").alias("first"), F.max("slot").alias("last"))
+    begins = F.col("day") * DAY_SLOTS + EXPORT_STARTS
+    due = F.least("last", begins + DAY_SLOTS - 1) - F.greatest("first", begins) + 1
+    gaps = (held.groupBy("device_id").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("day").alias("lo"), F.max("day").alias("hi"))
+            .select("device_id", "first", "last", F.explode(F.sequence("lo", "hi")).alias("day"))
+            .join(held.select("device_id", "day", "held"), ["device_id", "day"], "left")
+            .select("device_id", "day", (due - F.coalesce("held", F.lit(0))).alias("missing")).where("missing > 0"))
+    station = Window.partitionBy("device_id").orderBy("day")
+    row = gaps.withColumn("row", F.col("day") - F.row_number().over(station))
+    within = Window.partitionBy("device_id", "row").orderBy("day")
+    chosen = row.withColumns({"place": F.row_number().over(within), "missing": F.col("missing") + F.coalesce(F.lead("missing").over(within), F.lit(0))})
+    return chosen.where("place % 2 = 1").select(
+        "device_id", F.date_from_unix_date(F.col("day").cast("int") + 1).alias("run_date"), F.col("missing").cast("bigint").alias("missing"))
+
+
+def weather_reexport_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which daily weather exports to download again so that no reading of any station is missing."""
+    t = lambda name: read_table(spark, folder, name)
+    zones = feeds.site_zones(t("devices"), t("sites")).select("device_id", "time_zone")
+    return reexport_plan(weather_by_utc(t("weather_lines"), zones)[0].withColumnRenamed("_utc", "utc"))
