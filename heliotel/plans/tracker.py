@@ -105,7 +105,8 @@ def board_telemetry_to_dish_status(spark: SparkSession, folder: str, store: str
     fresh = records.withColumn("_second", time_key(F.col("Time"))).join(
         rows.select("device_id", F.col("Time").alias("_second")), ["device_id", "_second"], "left_semi").select(records.columns)
     write_dish_logs(dish_log_lines(fresh), f"{store}/dish_logs")
-    return spark.read.parquet(f"{store}/dish_status").drop("date")
+    held = read_stored(spark, store, "dish_status")
+    return rows if held is None else held
 
 
 # ---------------------------------------------------------------- pointing
