@@ -127,7 +127,8 @@ def pointing_errors(spark: SparkSession, folder: str) -> DataFrame:
                     shortest_arc(F.col("error_azimuth")).alias("arc_azimuth"))
 
 
-def _axis_errors(records: DataFrame) -> DataFrame:
+def axis_errors(records: DataFrame) -> DataFrame:
+    """A row for each record and axis with the axis' pointing error."""
     e = with_errors(records)
     axes = F.explode(F.array(
         F.struct(F.lit("elevation").alias("axis"), F.col("error_elevation").alias("error")),
@@ -142,7 +143,7 @@ def pointing_error_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
     ``percentile_approx`` keeps mergeable sketches, so the aggregate is combined
     map-side and a busy tracker does not gather its errors into one task.
     """
-    a = _axis_errors(_records(spark, folder)).filter(F.col("error").isNotNull())
+    a = axis_errors(_records(spark, folder)).filter(F.col("error").isNotNull())
     q = F.percentile_approx(F.abs("error"), [0.5, 0.95, 0.99], accuracy)
     return (a.groupBy("device_id", "axis").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("device_id", "axis", "n", F.col("q")[0].alias("p50"),
@@ -174,7 +175,7 @@ def stalled_runs(records: DataFrame, seconds: int = STALL_SECONDS) -> DataFrame:
     ordering of the run's final record) for callers that need to know whether a
     later record closed the run.
     """
-    a = _axis_errors(records).withColumn("_out", F.coalesce(F.abs("error") > F.lit(DEADBAND), F.lit(False)))
+    a = axis_errors(records).withColumn("_out", F.coalesce(F.abs("error") > F.lit(DEADBAND), F.lit(False)))
     a = a.withColumn("_brk", F.when(F.col("_out"), 0).otherwise(1)).withColumn("_day", day_chunk("Time"))
     a = running_sum(a, ["device_id", "axis"], "_day", RECORD_ORDER, "_brk", "_run")
     runs = a.filter("_out").groupBy("device_id", "axis", "_run").agg(
@@ -249,8 +250,12 @@ def valid_calibrations(spark: SparkSession, folder: str) -> DataFrame:
 
 def command_states(commands: DataFrame) -> DataFrame:
     """Commanded mode and target in force at each valid command, per device."""
-    d = decode(commands).filter("valid")
-    d = (d.withColumn("_menu", F.when(F.col("kind") == "menu", F.col("letter")))
+    return states_at(decode(commands).filter("valid"))
+
+
+def states_at(valid: DataFrame) -> DataFrame:
+    """Commanded mode and target in force at each decoded valid command."""
+    d = (valid.withColumn("_menu", F.when(F.col("kind") == "menu", F.col("letter")))
          .withColumn("_target", F.when(F.col("kind") == "target",
                                        F.struct(F.col("value1").alias("el"), F.col("value2").alias("az"))))
          .withColumn("_day", day_chunk("Time")))
@@ -359,21 +364,21 @@ def axis_travel(counts: DataFrame) -> DataFrame:
         *(F.coalesce(shifted(F.col(f), start), F.col("_carried")).alias(f) for f in ("fix", "earlier_fix")))
 
 
-def _counted_angle(fix: str) -> Column:
+def counted_angle(fix: str) -> Column:
     """The angle of a calibration plus the pulses since, in [0, 360)."""
     return F.pmod(F.col(f"{fix}.angle") + (F.col("total") - F.col(f"{fix}.total")) / F.lit(PULSES_PER_DEGREE), F.lit(360.0))
 
 
 def positions(counts: DataFrame) -> DataFrame:
     """Axis angle at each encoder row: the latest valid calibration plus the pulses since."""
-    return axis_travel(counts).select("device_id", "axis", "Time", "line_no", _counted_angle("fix").alias("position"))
+    return axis_travel(counts).select("device_id", "axis", "Time", "line_no", counted_angle("fix").alias("position"))
 
 
 def drifts(counts: DataFrame) -> DataFrame:
     """How far the counted angle of an axis was off at each valid calibration but its first."""
     turn = F.col("calibration") - F.col("counted")
     return (axis_travel(counts).where("calibration between 0 and 360 and earlier_fix is not null")
-            .withColumn("counted", _counted_angle("earlier_fix"))
+            .withColumn("counted", counted_angle("earlier_fix"))
             .select("device_id", "axis", "Time", "line_no", "calibration", "counted",
                     (F.pmod(turn + 180, F.lit(360.0)) - 180).alias("drift"),
                     (seconds_between(F.col("earlier_fix.Time"), F.col("Time")) / 3600).alias("hours")))

@@ -44,6 +44,22 @@ def published(spark: SparkSession, store: str) -> list[str]:
     return [f.getPath().getName() for f in system.listStatus(path)] if system.exists(path) else []
 
 
+def latest_batch(spark: SparkSession, store: str, prefix: str) -> str | None:
+    """The published batch whose name is the last of those that start with ``prefix``."""
+    return max((name for name in published(spark, store) if name.startswith(prefix)), default=None)
+
+
+def read_batch(spark: SparkSession, store: str, name: str, batch: str) -> DataFrame:
+    """What one batch wrote to a table, without looking at the others."""
+    return spark.read.parquet(f"{table_path(store, name)}/batch={batch}")
+
+
+def remove_batch(spark: SparkSession, store: str, name: str, batch: str) -> None:
+    """Removes what one batch wrote to a table; only for batches that the caller made itself."""
+    path, system = _place(spark, f"{table_path(store, name)}/batch={batch}")
+    system.delete(path, True)
+
+
 def read_stored(spark: SparkSession, store: str, name: str, dated: bool = False) -> DataFrame | None:
     """The published rows of a table, or None when it has never been written (a missing table is empty).
 

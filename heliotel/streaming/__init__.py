@@ -8,9 +8,8 @@ progress in a checkpoint, so a stopped job resumes where it left off.
   batch load against the stored table, which is the state; the anti-join makes
   a replayed micro-batch append nothing.  No watermark is used, so late files of
   any age are accepted.
-* Commanded state, encoder angles and stalled runs keep keyed state per device
-  (and axis) with ``applyInPandasWithState``; the pandas work per group is
-  vectorized.
+* Commanded state, encoder angles and stalled runs put each micro-batch through the windows
+  of the batch jobs and keep a small state row per device (and axis) between micro-batches.
 * Link outages are reported by a clock over all devices and worked out by device and day
   from stored heartbeats, so late ones change what was reported instead of being lost.
 * A watched drop folder loads raw files of all feeds, publishing each micro-batch in all tables at once.

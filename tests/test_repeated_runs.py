@@ -124,7 +124,7 @@ def test_stalled_moves_of_late_devices(spark, late_files):
     _run(stream_stalled_moves(spark, source, sink, checkpoint, max_files=1))
     columns = ["device_id", "axis", "start_time", "end_time", "records"]
     want = tracker.closed_stalled_moves(telemetry_records(messages)).select(columns).collect()
-    assert sorted(map(tuple, spark.read.parquet(sink).select(columns).collect())) == sorted(map(tuple, want))
+    assert sorted(map(tuple, read_stored(spark, sink, "stalled_moves").select(columns).collect())) == sorted(map(tuple, want))
     assert len(want) == 2
 
 
