@@ -26,7 +26,8 @@ RUN = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 # The published split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-CACHED_RUNS = 400_000
+# What a task remembers: the counts of so many runs and pieces, none longer than this.
+CACHED, CACHED_LENGTH = 400_000, 40
 _counters: dict[str, MergeCounter] = {}
 
 
@@ -83,7 +84,7 @@ class MergeCounter:
             count = self.pieces.get(piece)
             if count is None:
                 count = self.merged(piece.encode())
-                if len(piece) <= 40:
+                if len(piece) <= CACHED_LENGTH:
                     self.pieces[piece] = count
             total += count
         return total
@@ -93,12 +94,17 @@ class MergeCounter:
             return len(parts) - 1 + sum(map(self.count, parts))
         runs = RUN.findall(text)
         known = self.runs
-        if len(known) > CACHED_RUNS:
+        if max(len(known), len(self.pieces)) > CACHED:
             known.clear()
             self.pieces.clear()
-        for run in set(runs).difference(known):
+        fresh = set(runs).difference(known)
+        for run in fresh:
             known[run] = self.run(run)
-        return sum(map(known.__getitem__, runs))
+        total = sum(map(known.__getitem__, runs))
+        for run in fresh:
+            if len(run) > CACHED_LENGTH:
+                del known[run]
+        return total
 
 
 def read_vocabulary(path: str) -> tuple[str, list[tuple[str, str]], list[str]]:

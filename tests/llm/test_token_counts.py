@@ -39,3 +39,11 @@ def test_rows_of_odd_texts(spark, vocabulary):
         n = len(library.encode(text or "").ids)
         assert (rows[i].n_bytes, rows[i].n_tokens, rows[i].over_limit) == (len((text or "").encode()), n, n > 512)
     assert count_tokens(docs.limit(0), vocabulary).count() == 0
+
+
+def test_texts_without_spaces_are_not_remembered(vocabulary):
+    counter = MergeCounter(*read_vocabulary(vocabulary)[1:])
+    for i in range(50):
+        counter.count("var(a=1);" * 500 + str(i))
+    assert not counter.runs and sum(map(len, counter.pieces)) < 1000
+    assert counter.count("a few words") == 3 and len(counter.runs) == 3
