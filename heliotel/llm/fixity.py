@@ -56,8 +56,11 @@ def damaged_records(index: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas, each given as (archive, offset, sha256).
 
     Returns archive, offset, sha256, replica_sha256 and state: ``changed``, ``missing`` (from the
-    replica) or ``added``.  A record that is listed twice counts once.
+    replica) or ``added``.  A record that is listed twice counts once.  Where an offset is listed with
+    several hashes, each is compared with each of the other side, and every pair that differs is reported.
     """
+    # Stored, as records are hashed when the index is read, and suspect ranges are read again.
+    index, replica = (stored(t.select("archive", "offset", "sha256"), "record-hashes") for t in (index, replica))
     trees = hash_tree(index), hash_tree(replica)
     suspects = None
     for number in range(LEVELS, -1, -1):
@@ -69,8 +72,8 @@ def damaged_records(index: DataFrame, replica: DataFrame) -> DataFrame:
         # Stored, as both replicas and the next level read it.
         suspects = stored(own.join(other.withColumnRenamed("hash", "other"), ["archive", "node"], "full")
                           .where(~F.col("hash").eqNullSafe(F.col("other"))).select("archive", "node"), "differing-nodes")
-    records = [t.select("archive", "offset", "sha256").distinct().withColumn("node", F.shiftright("offset", RANGE_BITS))
-               .join(suspects, ["archive", "node"], "left_semi").drop("node") for t in (index, replica)]
+    records = [t.withColumn("node", F.shiftright("offset", RANGE_BITS)).join(suspects, ["archive", "node"], "left_semi")
+               .drop("node").distinct() for t in (index, replica)]
     own, other = records
     state = F.when(F.col("replica_sha256").isNull(), "missing").when(F.col("sha256").isNull(), "added").otherwise("changed")
     return (own.join(other.withColumnRenamed("sha256", "replica_sha256"), ["archive", "offset"], "full")
