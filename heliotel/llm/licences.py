@@ -1,7 +1,7 @@
 """Finds licence notices in documents by how well known wordings help to compress them.
 
-Text around a licence word is compressed alone, and with each known notice as dictionary.
-Each notice is also compared with the text word by word, which decides; the bytes saved are reported.
+The words around a licence word are compressed alone, and with each known notice as dictionary.  The notices that
+save bytes are ranked by how many, and each is then confirmed, or not, by how the wording differs word by word.
 """
 
 from __future__ import annotations
@@ -79,8 +79,13 @@ NOTICES = [
              "liable for any damages arising from the use of this software."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
+# Machine-readable lines, by the names of the licences; GNU licences also say whether later versions apply.
+IDENTIFIERS = [(name, f"SPDX-License-Identifier: {name}{suffix}") for name in sorted({name for name, _ in NOTICES})
+               for suffix in (["", "-only", "-or-later"] if "GPL" in name else [""])]
 CUE = re.compile(r"licen[cs]e|copyright|permission is|redistribut|free software|permission to use|public domain|as-is", re.IGNORECASE)
 MARGIN, MIN_AGREED = 240, 0.8
+# Words that are compressed together; each window starts half a window after the one before.
+WINDOW = 80
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 # Words that tell one licence from another of much the same wording.
 NAMES = re.compile(r"mit|apache|gnu|lesser|affero|mozilla|eclipse|boost|isc|cc|commons|attribution.*|(?:by-)?(?:nc|sa|nd)(?:-(?:sa|nd))?"
@@ -118,24 +123,27 @@ class NoticeFinder:
         self.alone = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.notices = []
         for name, wording in notices:
-            known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.notices.append((name, [w.lower() for w in WORD.findall(wording)],
-                                 zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)))
+            words = [w.lower() for w in WORD.findall(wording)]
+            known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.notices.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)))
+
+    def ranked(self, words: list[str]) -> list[tuple[int, str, list[str]]]:
+        """(bytes saved, licence, wording) of every notice that helps to compress some window of the words, best first."""
+        windows = [" ".join(words[at:at + WINDOW]).encode() for at in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2)]
+        plain = [len(self.alone.compress(w)) for w in windows]
+        gains = [(max(p - len(compressor.compress(w)) for p, w in zip(plain, windows)), name, wording)
+                 for name, wording, compressor in self.notices]
+        return sorted((g for g in gains if g[0] > 0), key=lambda g: -g[0])
 
     def find(self, text: str) -> Iterator[tuple[int, int, str, int, float, str]]:
         """(start, end, licence, bytes saved, share of its words found, differing words) of each notice."""
         for start, end in candidate_blocks(text):
-            block = text[start:end].encode()
-            plain = len(self.alone.compress(block))
             places = list(WORD.finditer(text, start, end))
             words = [m[0].lower() for m in places]
             taken: set[int] = set()
-            confirmed = []
-            for name, wording, compressor in self.notices:
-                if matches := list(aligned(wording, words)):
-                    gain = plain - len(compressor.compress(block))
-                    confirmed += [(agreed, gain, name, at, differing) for agreed, at, differing in matches]
-            for agreed, gain, name, (a, b), differing in sorted(confirmed, key=lambda c: (-c[0] * (c[3][1] - c[3][0]), c[2], c[3])):
+            confirmed = [(agreed, gain, name, at, differing) for gain, name, wording in self.ranked(words)
+                         for agreed, at, differing in aligned(wording, words)]
+            for agreed, gain, name, (a, b), differing in sorted(confirmed, key=lambda c: (-c[0] * (c[3][1] - c[3][0]), -c[1], c[2], c[3])):
                 if taken.isdisjoint(range(a, b)):
                     taken.update(range(a, b))
                     yield places[a].start(), places[b - 1].end(), name, gain, agreed, " ".join(differing)
@@ -166,12 +174,13 @@ def aligned(wording: list[str], words: list[str]) -> Iterator[tuple[float, tuple
             yield agreed, (lo + first, lo + last), differing
 
 
-def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+def licence_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES + IDENTIFIERS) -> DataFrame:
     """Every licence notice in the documents, with how its wording differs from the known one.
 
     Returns doc_id, start, end (code points, end exclusive), licence, bytes_saved, agreed (share of the
     wording found) and differences (missing words after -, additional ones after +).  Null and empty
-    texts have none; a repeated row is reported again.
+    texts have none; a repeated row is reported again.  Where notices overlap, the one that explains most words counts,
+    then the one that saves more bytes, then the first by name.
     """
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = NoticeFinder(notices)

@@ -1,9 +1,11 @@
 """Preference formatting, archive fixity and licence notices."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from heliotel.llm.fixity import archive_index, damaged_records
-from heliotel.llm.licences import NOTICES, licence_notices
+from heliotel.llm.licences import IDENTIFIERS, NOTICES, NoticeFinder, aligned, licence_notices
 from heliotel.llm.preferences import preference_rows
 
 
@@ -68,3 +70,23 @@ def test_each_notice_of_a_list(spark):
         found.setdefault(r.doc_id, []).append(r.licence)
     names = [name for name, _ in NOTICES]
     assert found == {1: names, 2: names[::-1], 3: ["Apache-2.0"] * 2, 5: ["GPL-2.0"]}
+
+
+def test_identifier_lines_and_capitals(spark):
+    code = "\nint main() { return 0; }\n" * 20
+    rows = [(i, f"// {line}{code}") for i, (_, line) in enumerate(IDENTIFIERS)]
+    rows += [(100, NOTICES[1][1].upper()), (101, "SPDX-License-Identifier: none")]
+    found = {r.doc_id: (r.licence, r.differences) for r in licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {**{i: (name, "") for i, (name, _) in enumerate(IDENTIFIERS)}, 100: ("MIT", "")}
+
+
+def test_ranking_by_saved_bytes_loses_no_notice():
+    """Notices with up to a fifth of their words changed, among made-up words: all that agree are ranked."""
+    finder, rng = NoticeFinder(NOTICES + IDENTIFIERS), random.Random(5)
+    filler = lambda n: ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(n)]
+    for _, wording, _ in finder.notices * 5:
+        changed = [w if rng.random() > 0.12 else filler(1)[0] for w in wording]
+        words = filler(rng.randint(0, 90)) + changed + filler(rng.randint(0, 90))
+        agreeing = [w for _, w, _ in finder.notices if list(aligned(w, words))]
+        ranked = [w for _, _, w in finder.ranked(words)]
+        assert all(w in ranked for w in agreeing)
