@@ -7,8 +7,8 @@ then judged by what they disclose.  A term and a value disclose each other by
 
 with n counted over distinct texts: 1 if neither ever stands without the other, less the more
 often they do.  Texts that hold neither don't matter, so a growing corpus hides no more ordinary words.
-``DOUBT`` texts that hold the term alone are added, as what was seen once or twice is weak evidence,
-and terms that stand in over ``CROWD`` texts point to nobody.  Terms above one threshold are replaced by a
+``DOUBT`` texts that hold the term alone are added, as what was seen once or twice is weak evidence.
+However many texts a term stands in, it is judged.  Terms above one threshold are replaced by a
 general word wherever they occur, those above a higher one are removed.
 Only built-in column functions are used, so all the work stays in Spark's own operators.
 """
@@ -33,7 +33,7 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{11}", "phone": r"\+[0-9]"}
 ORDER = [*PATTERNS, "general", "removed"]
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[TERM]", "removed": ""}
-GENERALISE_FROM, REMOVE_FROM, DOUBT, CROWD = 0.5, 0.95, 1, 100
+GENERALISE_FROM, REMOVE_FROM, DOUBT = 0.5, 0.95, 1
 # Up to so many telling terms are sent to every executor; more are joined by a shuffle.
 SENT_TERMS = 1_000_000
 _CHUNK = 4096
@@ -89,29 +89,31 @@ def _term(word: Column) -> Column:
     return F.xxhash64(F.lower(word))
 
 
-def text_terms(docs: DataFrame) -> DataFrame:
-    """The distinct terms of each distinct text: text_id, term.
+def text_terms(docs: DataFrame, *kept: str) -> DataFrame:
+    """The distinct terms of each distinct text: text_id, term, and the columns to keep.
 
     Equal texts count once, so copies of a text don't make its words telling.
     """
     words = F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), F.lit(0))
-    return (docs.select(F.xxhash64("text").alias("text_id"), "text").distinct()
-            .select("text_id", F.explode(F.array_distinct(F.transform(F.array_distinct(words), _term))).alias("term")))
+    return (docs.select(F.xxhash64("text").alias("text_id"), "text", *kept).distinct()
+            .select("text_id", *kept, F.explode(F.array_distinct(F.transform(F.array_distinct(words), _term))).alias("term")))
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, generalise_from: float, remove_from: float, doubt: float,
-                     crowd: int) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame, generalise_from: float, remove_from: float, doubt: float) -> DataFrame:
     """The terms that give a value away, wherever in a text both stand: term, kind."""
     held = found.select("value", "text_id").distinct()
     # Values that stand in the same texts are disclosed by the same terms, and judged as one.
     same = held.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("text_id").alias("a"), F.bit_xor(F.xxhash64("text_id")).alias("b"))
     groups = held.join(same, "value").select("text_id", "n_value", F.struct("n_value", "a", "b").alias("values")).distinct()
-    n_term = text_terms(docs).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") <= crowd)
-    holding = text_terms(docs.join(held.select(F.col("text_id").alias("id")).distinct(), F.xxhash64("text") == F.col("id"), "left_semi"))
+    n_term = text_terms(docs).groupBy("term").agg(F.count("*").alias("n_term"))
+    most = groups.groupBy(F.col("text_id").alias("id")).agg(F.max("n_value").alias("most"))
+    holding = text_terms(docs.select("text").join(most, F.xxhash64("text") == F.col("id")), "most")
     disclosed = lambda both: both * both / ((F.col("n_term") + doubt) * F.col("n_value"))
 
     # Pairs that couldn't disclose enough, even if one never stood without the other, go before they are counted.
-    return (holding.join(n_term, "term").join(groups, "text_id")
+    # So do terms in too many texts for even the most frequent value beside them.
+    return (holding.join(n_term, "term").where(F.col("most") >= generalise_from * (F.col("n_term") + doubt)).drop("most")
+            .join(groups, "text_id")
             .where(disclosed(F.least("n_value", "n_term")) >= generalise_from)
             .groupBy("term", "n_term", "n_value", "values").agg(F.count("*").alias("both"))
             .groupBy("term").agg(F.max(disclosed(F.col("both"))).alias("disclosed")).where(F.col("disclosed") >= generalise_from)
@@ -140,10 +142,10 @@ def term_places(docs: DataFrame, telling: DataFrame) -> DataFrame:
 
 
 def private_spans(docs: DataFrame, generalise_from: float = GENERALISE_FROM, remove_from: float = REMOVE_FROM,
-                  doubt: float = DOUBT, crowd: int = CROWD) -> DataFrame:
+                  doubt: float = DOUBT) -> DataFrame:
     """All spans to hide, a row for each text that has any: doc_id, text_id and spans (rank, start, end, kind), sorted."""
     found = stored(personal_data(docs), "personal-data")
-    telling = stored(disclosing_terms(docs, found, generalise_from, remove_from, doubt, crowd), "telling-terms")
+    telling = stored(disclosing_terms(docs, found, generalise_from, remove_from, doubt), "telling-terms")
     spans = found.select("doc_id", "text_id", "kind", "start", "end")
     n_telling = telling.count()
     if n_telling:

@@ -94,6 +94,14 @@ def test_more_texts_hide_no_more_terms(spark):
     assert few == many == dict(enumerate(rows)) | {0: "[TERM] wrote of marmots [EMAIL]"}
 
 
+def test_terms_of_many_texts_are_judged(spark):
+    """A made-up name stands by one made-up address in 300 texts and nowhere else."""
+    rows = [f"remark {i} of quillon: quillon@b.c" for i in range(300)] + [f"remark {i} of today" for i in range(900)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    texts = {r.doc_id: r.text for r in sanitised(docs).collect()}
+    assert texts[7] == "remark 7 of : [EMAIL]" and texts[1000] == rows[1000]
+
+
 def test_long_runs_take_linear_time(spark):
     docs = spark.createDataFrame([(1, "x" * 400_000 + "@" + "1" * 400_000 + " " + "1." * 200_000)], "doc_id bigint, text string")
     assert span_digest(docs).first().n_email == 0
