@@ -51,7 +51,10 @@ def test_new_row_check_reads_only_the_dates_of_the_batch(spark, scratch):
     append_table(history, scratch, "pyro")
     batch = history.where("Data between 10 and 12").withColumn("Time", F.expr("Time + interval 1 hour"))
     found = new_rows(batch, read_stored(spark, scratch, "pyro", dated=True))
+    # Spark cuts the filters in a plan's text after 100 characters otherwise.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     plan = found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = re.search(r"PartitionFilters: (.*), PushedFilters", plan)[1]
     assert all(f"2024-01-{day}" in filters for day in (10, 11, 12)) and "2024-01-13" not in filters
     assert found.count() == 3
