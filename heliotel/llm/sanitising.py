@@ -105,7 +105,8 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, generalise_from: float,
     # Values that stand in the same texts are disclosed by the same terms, and judged as one.
     same = held.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("text_id").alias("a"), F.bit_xor(F.xxhash64("text_id")).alias("b"))
     groups = held.join(same, "value").select("text_id", "n_value", F.struct("n_value", "a", "b").alias("values")).distinct()
-    n_term = text_terms(docs).groupBy("term").agg(F.count("*").alias("n_term"))
+    # Stored by itself, as the texts that it shuffles would otherwise stay on disk until all terms are judged.
+    n_term = stored(text_terms(docs).groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
     most = groups.groupBy(F.col("text_id").alias("id")).agg(F.max("n_value").alias("most"))
     holding = text_terms(docs.select("text").join(most, F.xxhash64("text") == F.col("id")), "most")
     disclosed = lambda both: both * both / ((F.col("n_term") + doubt) * F.col("n_value"))
