@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+import pytest
+
 from heliotel.plans import ingest, tracker
 from heliotel.plans.tracker import positions
+from heliotel.sources.daq import daq_scans
+from heliotel.sources.irradiance import irradiance_readings
 from heliotel.sources.tables import read_table
+from heliotel.sources.weather import weather_readings
 
 
 def plan_of(df) -> str:
@@ -40,3 +45,11 @@ def test_flat_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<device_id:string,Time:timestamp_ntz,Data:double>" in plan
     plan = plan_of(ingest.route_daq_files(spark, data_dir))
     assert "line:" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("readings", [irradiance_readings, daq_scans, weather_readings])
+def test_the_time_of_a_line_is_parsed_once(spark, readings):
+    line = ("d", "/d/DAQ1_a.csv", dt.datetime(2024, 1, 1), 1, "Date,Time,Data")
+    lines = spark.createDataFrame([line], "device_id STRING, path STRING, modified_at TIMESTAMP, line_no INT, line STRING")
+    plan = readings(lines).select("Time", "reasons", "valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") <= 30
