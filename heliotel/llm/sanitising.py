@@ -34,8 +34,8 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{11}", "phone
 ORDER = [*PATTERNS, "general", "removed"]
 LABELS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[TERM]", "removed": ""}
 GENERALISE_FROM, REMOVE_FROM, DOUBT = 0.5, 0.95, 1
-# Up to so many telling terms are sent to every executor; more are joined by a shuffle.
-SENT_TERMS = 1_000_000
+# Tables of up to so many rows are sent to every executor; larger ones are joined by a shuffle.
+SENT_ROWS = 1_000_000
 _CHUNK = 4096
 _LETTER = r"[\p{L}\p{M}]"
 
@@ -89,14 +89,26 @@ def _term(word: Column) -> Column:
     return F.xxhash64(F.lower(word))
 
 
-def text_terms(docs: DataFrame, *kept: str) -> DataFrame:
-    """The distinct terms of each distinct text: text_id, term, and the columns to keep.
+def text_terms(texts: DataFrame, *kept: str) -> DataFrame:
+    """The distinct terms of each row's text: the columns to keep, and term."""
+    words = F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), F.lit(0))
+    return texts.select(*kept, F.explode(F.array_distinct(F.transform(F.array_distinct(words), _term))).alias("term"))
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    """A stored table to join with texts: sent to every executor if it is small, so that no text is shuffled."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
 
-    Equal texts count once, so copies of a text don't make its words telling.
+
+def term_counts(texts: DataFrame) -> DataFrame:
+    """In how many distinct texts each term stands: term, n_term.  Takes text_id and text.
+
+    Equal texts count once, so copies of a text don't make its words telling: each copy counts for its share.
     """
-    words = F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), F.lit(0))
-    return (docs.select(F.xxhash64("text").alias("text_id"), "text", *kept).distinct()
-            .select("text_id", *kept, F.explode(F.array_distinct(F.transform(F.array_distinct(words), _term))).alias("term")))
+    copies = stored(texts.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1"), "text-copies")
+    shares = F.coalesce(F.round(F.sum(1 / F.col("copies"))), F.lit(0)).cast("bigint")
+    return (text_terms(texts.join(_sent(copies), "text_id", "left"), "copies")
+            .groupBy("term").agg((F.count_if(F.col("copies").isNull()) + shares).alias("n_term")))
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, generalise_from: float, remove_from: float, doubt: float) -> DataFrame:
@@ -105,10 +117,11 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, generalise_from: float,
     # Values that stand in the same texts are disclosed by the same terms, and judged as one.
     same = held.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("text_id").alias("a"), F.bit_xor(F.xxhash64("text_id")).alias("b"))
     groups = held.join(same, "value").select("text_id", "n_value", F.struct("n_value", "a", "b").alias("values")).distinct()
-    # Stored by itself, as the texts that it shuffles would otherwise stay on disk until all terms are judged.
-    n_term = stored(text_terms(docs).groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
-    most = groups.groupBy(F.col("text_id").alias("id")).agg(F.max("n_value").alias("most"))
-    holding = text_terms(docs.select("text").join(most, F.xxhash64("text") == F.col("id")), "most")
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text")
+    # Stored by itself, as what it shuffles would otherwise stay on disk until all terms are judged.
+    n_term = stored(term_counts(texts), "term-counts")
+    most = stored(groups.groupBy("text_id").agg(F.max("n_value").alias("most")), "holding-texts")
+    holding = text_terms(texts.join(_sent(most), "text_id").distinct(), "text_id", "most")
     disclosed = lambda both: both * both / ((F.col("n_term") + doubt) * F.col("n_value"))
 
     # Pairs that couldn't disclose enough, even if one never stood without the other, go before they are counted.
@@ -148,9 +161,8 @@ def private_spans(docs: DataFrame, generalise_from: float = GENERALISE_FROM, rem
     found = stored(personal_data(docs), "personal-data")
     telling = stored(disclosing_terms(docs, found, generalise_from, remove_from, doubt), "telling-terms")
     spans = found.select("doc_id", "text_id", "kind", "start", "end")
-    n_telling = telling.count()
-    if n_telling:
-        spans = spans.unionByName(term_places(docs, F.broadcast(telling) if n_telling <= SENT_TERMS else telling).distinct())
+    if not telling.isEmpty():
+        spans = spans.unionByName(term_places(docs, _sent(telling)).distinct())
     rank = F.array_position(F.array(*map(F.lit, ORDER)), F.col("kind"))
     # A word inside an address is hidden with it.
     inside = F.max(F.when(F.col("rank") <= len(PATTERNS), F.col("end"))).over(Window.partitionBy("doc_id", "text_id").orderBy("start"))

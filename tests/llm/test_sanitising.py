@@ -2,7 +2,9 @@ import hashlib
 import random
 import re
 
-from heliotel.llm.sanitising import sanitised, span_digest
+from pyspark.sql import functions as F
+
+from heliotel.llm.sanitising import sanitised, span_digest, term_counts
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -102,6 +104,20 @@ def test_terms_of_many_texts_are_judged(spark):
     assert texts[7] == "remark 7 of : [EMAIL]" and texts[1000] == rows[1000]
 
 
+def test_terms_are_counted_without_shuffling_texts(spark):
+    """Invented remarks, some of them copied three or seven times."""
+    rows = [f"remark {'abcdefghij'[i % 10]} of today" for i in range(10)] + ["copied Remark"] * 3 + ["copied remark remark"] * 7 + [None, None, ""]
+    texts = spark.createDataFrame([(r,) for r in rows], "text string").select(F.xxhash64("text").alias("text_id"), "text")
+    words = spark.createDataFrame([("remark",), ("copied",), ("today",), ("c",)], "word string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    found = term_counts(texts)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    counts = {r.word: r.n_term for r in found.join(words, F.xxhash64("word") == F.col("term")).collect()}
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert counts == {"remark": 12, "copied": 2, "today": 10, "c": 1}
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_long_runs_take_linear_time(spark):
     docs = spark.createDataFrame([(1, "x" * 400_000 + "@" + "1" * 400_000 + " " + "1." * 200_000)], "doc_id bigint, text string")
     assert span_digest(docs).first().n_email == 0
